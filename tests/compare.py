@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime, timezone
 
 
-def _norm(v, digits=9):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -15,7 +15,7 @@ def _norm(v, digits=9):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.{digits}g}")
+        return v
     if isinstance(v, int):
         return v
     if isinstance(v, datetime):
@@ -23,29 +23,53 @@ def _norm(v, digits=9):
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
-        return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def spark_rows(df, digits=9):
-    return [tuple(_norm(x, digits) for x in row) for row in df.collect()]
+def _coarse(v):
+    if isinstance(v, float):
+        return (1, float(f"{v:.4g}"))
+    if isinstance(v, tuple):
+        return (2, tuple(_coarse(x) for x in v))
+    if v is None:
+        return (0, "")
+    return (3, str(v))
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def spark_rows(df):
+    return [tuple(_norm(x) for x in row) for row in df.collect()]
 
 
-def duck_rows(con, sql, digits=9):
-    return [tuple(_norm(x, digits) for x in row) for row in con.sql(sql).fetchall()]
+def duck_rows(con, sql):
+    return [tuple(_norm(x) for x in row) for row in con.sql(sql).fetchall()]
 
 
-def assert_same_rows(df, con, sql, digits=9):
-    """Multiset equality of rows, floats compared to ``digits`` significant digits."""
-    got = Counter(spark_rows(df, digits))
-    want = Counter(duck_rows(con, sql, digits))
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")
-    return sum(got.values())
+def assert_same_rows(df, con, sql, rel=1e-9):
+    """Multiset equality of rows; floats match to a relative tolerance."""
+    got = sorted(spark_rows(df), key=_coarse)
+    want = sorted(duck_rows(con, sql), key=_coarse)
+    exact_missing = Counter(want) - Counter(got)
+    exact_extra = Counter(got) - Counter(want)
+    if exact_missing or exact_extra:
+        missing = list(exact_missing.elements())
+        extra = list(exact_extra.elements())
+        assert len(missing) == len(extra), (
+            f"{len(missing)} rows missing, e.g. {missing[:3]}; {len(extra)} extra, e.g. {extra[:3]}")
+        missing.sort(key=_coarse)
+        extra.sort(key=_coarse)
+        bad = [(m, e) for m, e in zip(missing, extra) if not _close(m, e, rel)]
+        assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
+    return len(got)
