@@ -58,8 +58,11 @@ raw_views AS (SELECT * FROM raw_v WHERE value IS NOT NULL)
     "PARSED", parse_time("e.properties.timeSpent"))
 
 
-def raw_views_cte(where: str = "") -> str:
-    return RAW_VIEWS_CTE.replace("{where}", where)
+def raw_views_cte(where: str = "", source: str = "view_batches") -> str:
+    return RAW_VIEWS_CTE.replace("FROM view_batches {where}", f"FROM {source} {where}")
+
+
+DISTINCT_LINES = "(SELECT * FROM view_batches QUALIFY row_number() OVER (PARTITION BY line_id) = 1)"
 
 
 SCORE_WINDOW = ("WHERE hour_start >= TIMESTAMPTZ '2026-11-15 09:00:00+00' "
