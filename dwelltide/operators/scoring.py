@@ -47,12 +47,14 @@ def cell_delta(pairs: DataFrame, clusters: DataFrame,
                low: float = CLAMP_LOW, high: float = CLAMP_HIGH) -> DataFrame:
     """Per (article, cluster): sum of clamped values and number of views.
 
-    ``pairs``: ``device_id, article_id, value`` (one row per view);
-    ``clusters``: ``device_id, cluster``. NaN and null values are skipped.
+    ``pairs``: ``device_id, article_id, value`` (one row per view), optionally
+    with ``cluster`` already attached; ``clusters``: ``device_id, cluster``.
+    NaN and null values are skipped.
     """
     ok = pairs.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return (ok.join(clusters.select("device_id", "cluster"), "device_id")
-            .groupBy("article_id", "cluster")
+    if "cluster" not in ok.columns:
+        ok = ok.join(clusters.select("device_id", "cluster"), "device_id")
+    return (ok.groupBy("article_id", "cluster")
             .agg(F.sum(clamp(F.col("value"), low, high)).alias("delta_sum"),
                  F.count(F.lit(1)).alias("delta_count")))
 
@@ -89,23 +91,60 @@ def fold_delta(delta: DataFrame, stored: DataFrame, k: int = K,
     Touched articles get every dense cell; a touched cell whose stored sum is
     NaN or negative restarts at the prior before the delta is added.
     Columns: ``article_id, cluster, dwell_sum, view_count, score, repaired, touched``.
+
+    One shuffle does the merge: delta rows, the 0..k-1 grid generated from them
+    (no distinct needed) and the stored cells of touched articles (a semi join,
+    which AQE turns into a broadcast when the touched set is small) are unioned
+    and grouped by (article, cluster).
     """
-    articles = delta.select("article_id").distinct()
-    cells = dense_cells(articles, stored, k, keep_negative=keep_negative)
-    joined = cells.join(delta, ["article_id", "cluster"], "left")
+    null_d = F.lit(None).cast("double")
+    null_l = F.lit(None).cast("bigint")
+    d = delta.select("article_id", F.col("cluster").cast("int").alias("cluster"),
+                     F.col("delta_sum").cast("double").alias("d_sum"),
+                     F.col("delta_count").cast("bigint").alias("d_count"),
+                     null_d.alias("s"), null_l.alias("c"), F.lit(False).alias("is_stored"))
+    grid = delta.select("article_id", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cluster"),
+                        null_d.alias("d_sum"), null_l.alias("d_count"), null_d.alias("s"),
+                        null_l.alias("c"), F.lit(False).alias("is_stored"))
+    mine = stored.join(delta.select("article_id"), "article_id", "left_semi")
+    extra = (F.col("cluster") >= k) | (F.col("cluster") < 0) if keep_negative else (F.col("cluster") >= k)
+    mine = mine.where(F.col("cluster").between(0, k - 1) | extra)
+    st = mine.select("article_id", F.col("cluster").cast("int"), null_d.alias("d_sum"),
+                     null_l.alias("d_count"), F.col("dwell_sum").cast("double").alias("s"),
+                     F.col("view_count").cast("bigint").alias("c"), F.lit(True).alias("is_stored"))
+    merged = (d.unionByName(grid).unionByName(st)
+              .groupBy("article_id", "cluster")
+              .agg(F.sum("d_sum").alias("delta_sum"), F.sum("d_count").alias("delta_count"),
+                   F.max("s").alias("s"), F.max("c").alias("c"),
+                   F.max("is_stored").alias("is_stored")))
     touched = F.col("delta_count").isNotNull()
-    broken = F.isnan("dwell_sum") | (F.col("dwell_sum") < 0)
-    repaired = touched & broken
-    base_sum = F.when(repaired, F.lit(PRIOR_SUM)).otherwise(F.col("dwell_sum"))
-    base_count = F.when(repaired, F.lit(PRIOR_COUNT)).otherwise(F.col("view_count"))
+    broken = F.isnan("s") | (F.col("s") < 0)
+    repaired = touched & F.col("is_stored") & broken
+    reset = ~F.col("is_stored") | repaired
+    base_sum = F.when(reset, F.lit(PRIOR_SUM)).otherwise(F.col("s"))
+    base_count = F.when(reset, F.lit(PRIOR_COUNT)).otherwise(F.col("c"))
     new_sum = base_sum + F.coalesce(F.col("delta_sum"), F.lit(0.0))
     new_count = (base_count + F.coalesce(F.col("delta_count"), F.lit(0))).cast("bigint")
-    out = joined.select("article_id", "cluster", new_sum.alias("dwell_sum"),
+    out = merged.select("article_id", "cluster", new_sum.alias("dwell_sum"),
                         new_count.alias("view_count"), repaired.alias("repaired"),
                         touched.alias("touched"))
     return out.withColumn("score", cell_score(F.col("dwell_sum"), F.col("view_count")))
 
 
+def attach_clusters(pairs: DataFrame, assignments: DataFrame, k: int = K) -> DataFrame:
+    """Add each row's reader cluster (stored in 0..k-1, else the hash fallback).
+
+    Joins the stored clusters straight onto the rows, so no distinct-device
+    round trip is needed; the hash is a JVM expression.
+    """
+    stored = (assignments.where(F.col("cluster").between(0, k - 1))
+              .select("device_id", F.col("cluster").alias("stored_cluster")))
+    return (pairs.join(stored, "device_id", "left")
+            .withColumn("cluster", F.coalesce(F.col("stored_cluster"),
+                                              hash_cluster(F.col("device_id"), k)).cast("int"))
+            .drop("stored_cluster"))
+
+
 def cell_score(dwell_sum, view_count, min_count: int = 1):
     """Mean dwell of a cell with more than ``min_count`` views, else null."""
     return F.when(view_count > min_count, dwell_sum / view_count)
