@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import string
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from dwelltide.functions import porter
 from dwelltide.functions.porter import stem
 
 # The 32 ASCII punctuation characters; they are deleted, not replaced by blanks.
@@ -54,3 +57,8 @@ def stem_tokens(tokens: pd.Series) -> pd.Series:
     once per worker however often it occurs.
     """
     return tokens.map(lambda ts: None if ts is None else [_stem_cached(t) for t in ts])
+
+
+# Ship the stemmer with the UDF itself, so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(porter)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

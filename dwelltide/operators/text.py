@@ -24,6 +24,15 @@ def _small(df: DataFrame, limit: int = DICTIONARY_LIMIT):
     return rows if len(rows) <= limit else None
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster when the scan gives fewer partitions
+    than cores, so that the Python stemming step runs on every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class TextPrep:
     """Reusable text preparation bound to one stop-word list and lemma table."""
 
@@ -54,6 +63,8 @@ class TextPrep:
         tokens = light_tokens(F.col(text_col))
         small = self._stop_lit is not None and (not full or self.lemmas is None
                                                 or self._lemma_lit is not None)
+        if full:
+            df = spread(df)
         if small:
             tokens = self.drop_stopwords(tokens)
             if full:

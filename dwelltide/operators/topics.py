@@ -9,6 +9,9 @@ groups instead of one huge array, and each device vector holds at most
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -63,6 +66,10 @@ def _sparse(size, indices, values):
     return SparseVector(size, [p[0] for p in pairs], [float(p[1]) for p in pairs])
 
 
+# The vector-building UDF travels by value, so workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def count_vectors(indexed: DataFrame, vocab_size: int, devices: DataFrame | None = None,
                   partitions: int | None = None) -> DataFrame:
     """``device_id, features`` sparse count vectors, in a fixed, checkpointed layout.
