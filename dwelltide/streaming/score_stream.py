@@ -12,10 +12,11 @@ Raw lines are read as a file stream with the declared schema. Each micro-batch
    is delivered or the batch is replayed;
 4. folds the per-cell delta into the dwell state and publishes score maps.
 
-Every output of batch ``b`` is written to a folder versioned ``b`` and a
-commit marker is written last. A batch that is replayed after a failure starts
-from the newest committed version before it and overwrites its own version, and
-a committed batch is skipped, so the sink is exactly-once. Ledger entries of
+Every output of batch ``b`` is written to a folder versioned ``b`` under a
+fresh attempt id, and a commit marker naming the attempt is written last. A
+batch that is replayed after a failure starts from the newest committed version
+before it and writes a new attempt, and a committed batch is skipped, so the
+sink is exactly-once and never deletes anything. Ledger entries of
 hours closed by the watermark (largest arrival seen minus ``lateness``) are
 final and are pruned, which bounds the state to the open hours.
 """
@@ -23,6 +24,7 @@ final and are pruned, which bounds the state to the open hours.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +39,25 @@ LEDGER_SCHEMA = ("hour_start timestamp, device_id string, article_id string, val
 
 @dataclass
 class StreamPaths:
+    """Versioned folders: ``<root>/<table>/v=<batch>/a=<attempt>``.
+
+    A batch is committed when ``commits/v=<batch>/a=<attempt>`` has committed;
+    only that attempt's folders are ever read. Attempts of failed runs are left
+    in place and ignored.
+    """
     root: str
 
-    def version(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/v={batch_id:012d}"
+    def version(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{table}/v={batch_id:012d}/a={attempt}"
 
-    def committed(self, spark: SparkSession) -> list[int]:
-        marker_root = f"{self.root}/commits"
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(marker_root)
-        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
-            return []
-        out = []
-        for status in fs.listStatus(jvm_path):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def committed(self, spark: SparkSession) -> dict[int, str]:
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/v=*/a=*/_SUCCESS")
+        fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+        out = {}
+        for status in fs.globStatus(pattern) or []:
+            attempt_dir = status.getPath().getParent()
+            out[int(attempt_dir.getParent().getName()[2:])] = attempt_dir.getName()[2:]
+        return dict(sorted(out.items()))
 
 
 class ScoreStreamSink:
@@ -69,20 +73,22 @@ class ScoreStreamSink:
         self.initial_scores = score_state
         self.k = k
         self.lateness = lateness_hours
+        self.attempt = uuid.uuid4().hex[:12]
 
     # ------------------------------------------------------------ snapshots
-    def _latest(self, before: int) -> int | None:
-        done = [b for b in self.paths.committed(self.spark) if b < before]
+    def _latest(self, before: int) -> tuple[int, str] | None:
+        done = [(b, a) for b, a in self.paths.committed(self.spark).items() if b < before]
         return done[-1] if done else None
 
-    def _read(self, table: str, version: int | None, schema, default: DataFrame | None):
+    def _read(self, table: str, version: tuple[int, str] | None, schema,
+              default: DataFrame | None):
         if version is None:
             return default
-        return self.spark.read.schema(schema).parquet(self.paths.version(table, version))
+        return self.spark.read.schema(schema).parquet(self.paths.version(table, *version))
 
     def _write(self, df: DataFrame, table: str, batch_id: int) -> DataFrame:
-        path = self.paths.version(table, batch_id)
-        df.write.mode("overwrite").parquet(path)
+        path = self.paths.version(table, batch_id, self.attempt)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     # --------------------------------------------------------------- handler
@@ -146,8 +152,8 @@ class ScoreStreamSink:
         self._write(self.spark.createDataFrame(
             [(batch_id, max_arrived, late_count, stats["n"])], meta_schema), "meta", batch_id)
         lines.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
-            .parquet(self.paths.version("commits", batch_id))
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").write \
+            .parquet(self.paths.version("commits", batch_id, self.attempt))
 
     # ---------------------------------------------------------------- result
     def result(self) -> DataFrame:

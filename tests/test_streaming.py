@@ -33,7 +33,7 @@ def test_stream_restarts_without_double_counting(spark, duck, sf_dir):
     done_after = sink.paths.committed(spark)
     assert len(done_after) > len(done_before)
     # A batch delivered again after its commit changes nothing.
-    sink(lines.where(day == rest[0]), done_after[0])
+    sink(lines.where(day == rest[0]), list(done_after)[0])
     assert_same_rows(sink.result(), duck, score.SCORE_STREAM_SQL)
     late = sink.late_lines().agg(F.sum("late_lines")).first()[0]
     want_late = duck.sql("SELECT count(DISTINCT line_id) FROM view_batches "
