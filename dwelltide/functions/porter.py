@@ -2,7 +2,7 @@
 
 M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980. Input is
 one lower-case word; words of one or two characters are returned unchanged, as
-in the author's reference implementation. Letters outside a-z count as
+in the author's own published code. Letters outside a-z count as
 consonants, so words in other scripts match no suffix and stay as they are.
 """
 

@@ -113,3 +113,10 @@ def upsert_assignments(old: DataFrame, new: DataFrame, stamp: Column) -> DataFra
         F.when(in_new, F.col("new_cluster")).otherwise(F.col("old_cluster")).alias("cluster"),
         F.when(stamped, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
         stamped.alias("stamped"))
+
+
+def stamped_share(merged: DataFrame) -> DataFrame:
+    """One row: devices, stamped devices and their percentage of all devices."""
+    return merged.agg(F.count(F.lit(1)).alias("devices"),
+                      F.count_if(F.col("stamped")).alias("stamped")) \
+        .withColumn("stamped_pct", F.try_divide(F.lit(100.0) * F.col("stamped"), F.col("devices")))

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that tests compare jobs with.
+"""Shared pieces of the check SQL (DuckDB dialect) that tests compare jobs with.
 
 Each named report that has a closed-form answer carries a ``*_SQL`` constant next
 to its code, written independently of the DataFrame plan, over the tables

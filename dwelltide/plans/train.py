@@ -187,6 +187,7 @@ def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> Trai
     assignments = write_snapshot(
         state.upsert_assignments(inputs.assignments, aligned, F.current_timestamp()),
         f"{out}/device_clusters")
+    write_snapshot(state.stamped_share(assignments), f"{out}/stamped_share")
     if inputs.device_vectors is not None:
         new_vectors = weights.select(F.col("device_id").alias("id"), F.col("weights").alias("vector"))
         write_snapshot(state.replace_by_key(inputs.device_vectors, new_vectors, "id"),
@@ -332,7 +333,7 @@ def _result_rows(result: TrainResult) -> DataFrame:
             .select("device_id", "model_cluster", "cluster", "stamped", "weights"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------- check SQL
 
 _ELIGIBLE = ("newsLanguage = 'english' AND publishGroupList[1].countryCode = 'IN'")
 _INGEST_CTE = f"""
