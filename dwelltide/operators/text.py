@@ -50,6 +50,11 @@ class TextPrep:
                 self._lemma_lit = (F.create_map(*[F.lit(x) for r in pairs for x in (r["token"], r["lemma"])])
                                    if pairs else F.create_map().cast("map<string,string>"))
 
+    @property
+    def inlined(self) -> bool:
+        """True when both dictionaries are small enough to inline into the plan."""
+        return self._stop_lit is not None and (self.lemmas is None or self._lemma_lit is not None)
+
     # Column-level steps (literal dictionaries) -------------------------------
     def drop_stopwords(self, tokens: Column) -> Column:
         return F.filter(tokens, lambda t: ~F.array_contains(self._stop_lit, t))
@@ -124,9 +129,20 @@ def created_between(articles: DataFrame, begin, end) -> DataFrame:
 
 
 def article_features(texts: DataFrame, prep: TextPrep) -> DataFrame:
-    """Fully prepared title tokens followed by body tokens, per article key."""
+    """Fully prepared title tokens followed by body tokens, per article key.
+
+    Stemming is per token, so with inlined dictionaries title and body are
+    joined first and stemmed in one pass through Python.
+    """
+    empty = F.array().cast("array<string>")
+    if prep.inlined:
+        both = F.concat(F.coalesce(prep.drop_stopwords(light_tokens(F.col("title"))), empty),
+                        F.coalesce(prep.drop_stopwords(light_tokens(F.col("content"))), empty))
+        tokens = stem_tokens(both)
+        if prep.lemmas is not None:
+            tokens = prep.apply_lemmas(tokens)
+        return spread(texts).select("article_id", tokens.alias("tokens"))
     t = prep.prepare(texts, "title", "title_tokens")
     t = prep.prepare(t, "content", "content_tokens")
-    empty = F.array().cast("array<string>")
     return t.select("article_id", F.concat(F.coalesce("title_tokens", empty),
                                            F.coalesce("content_tokens", empty)).alias("tokens"))

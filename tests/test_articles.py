@@ -59,3 +59,23 @@ def test_light_profile_example(spark):
     df = spark.createDataFrame([("Don't  stop—the U.S. co-op!",)], "t string")
     got = df.select(light_tokens(F.col("t")).alias("x")).first().x
     assert got == ["dont", "stop—the", "us", "coop"]
+
+
+def test_article_features_match_python_reading(spark, sf_dir, corpus):
+    arts, stop, lem = corpus
+    best = {}
+    for r in arts:
+        groups = r["publishGroupList"] or []
+        first = groups[0]["countryCode"] if groups and groups[0] else None
+        if r["newsLanguage"] != "english" or first != "IN":
+            continue
+        key = r["_id"].split("-")[0]
+        c = r["createdAt"]
+        rank = (c is not None, c.timestamp() if c else 0.0, r["_id"].encode())
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    want = {k: (_python_tokens(r["title"], stop, lem) if r["title"] else [])
+            + (_python_tokens(r["content"], stop, lem) if r["content"] else [])
+            for k, (_, r) in best.items()}
+    got = {r.article_id: list(r.tokens) for r in a.article_features(spark, sf_dir).collect()}
+    assert got == want
