@@ -71,13 +71,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def count_vectors(indexed: DataFrame, vocab_size: int, devices: DataFrame | None = None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, rows_per_partition: int = 5000) -> DataFrame:
     """``device_id, features`` sparse count vectors, in a fixed, checkpointed layout.
 
     ``devices`` adds all-zero vectors for devices with empty documents. The
     layout (hash partitions sorted by id) is fixed so that a seeded fit repeats
     exactly, and the checkpoint keeps the model's iterations from re-running
-    the whole input plan.
+    the whole input plan. The number of partitions follows the number of
+    devices (``rows_per_partition`` each, at most the cluster's parallelism),
+    so that each model iteration schedules only useful tasks.
     """
     grouped = (indexed.groupBy("device_id")
                .agg(F.collect_list("term_index").alias("i"), F.collect_list("count").alias("v")))
@@ -88,9 +90,12 @@ def count_vectors(indexed: DataFrame, vocab_size: int, devices: DataFrame | None
     vectors = grouped.select("device_id", _sparse(F.lit(vocab_size), F.coalesce("i", empty_i),
                                                   F.coalesce("v", empty_v)).alias("features"))
     spark = indexed.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
-    return (vectors.repartition(n, "device_id").sortWithinPartitions("device_id")
+    staged = vectors.checkpoint(eager=True)
+    if partitions is None:
+        rows = staged.count()
+        partitions = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition)))
+    return (staged.repartition(partitions, "device_id").sortWithinPartitions("device_id")
             .checkpoint(eager=True))
 
 
