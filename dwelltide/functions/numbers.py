@@ -12,9 +12,10 @@ def parse_time_spent(text: Column) -> Column:
 
     '12.345', ' 8 ', '1e1' and '-3' parse; 'abc', '', 'NaN', '12,5' and null give null.
     """
-    core = F.regexp_extract(text, DECIMAL_PATTERN, 1)
-    value = F.when(core != "", core.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # No match extracts '', which try_cast turns into null; abs(v) < inf is false
+    # for NaN (the largest double in Spark) and for overflow to +-inf.
+    value = F.regexp_extract(text, DECIMAL_PATTERN, 1).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def clamp(x: Column, low: float, high: float) -> Column:
