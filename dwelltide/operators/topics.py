@@ -45,6 +45,12 @@ def device_term_totals(rows: DataFrame, features: DataFrame, weight=None) -> Dat
             .groupBy("device_id", "term").agg(F.sum(F.col("m") * F.col("tf")).alias("count")))
 
 
+def stored_totals(term_totals: DataFrame) -> DataFrame:
+    """Checkpoint (device, term) totals: both the vocabulary and the vectors read them."""
+    checkpoint_root(term_totals.sparkSession)
+    return term_totals.checkpoint(eager=True)
+
+
 def vocabulary(term_totals: DataFrame, size: int = VOCAB_SIZE) -> list[str]:
     """Terms by total occurrences desc, then term; at most ``size`` (a bounded list)."""
     ranked = (term_totals.groupBy("term").agg(F.sum("count").alias("total"))

@@ -19,7 +19,7 @@ from dwelltide.functions.keys import dash_key
 from dwelltide.operators import alignment, cohorts, raw_events, scoring, state, text, topics, views
 from dwelltide.plans import sql_parts as _q
 from dwelltide.plans.articles import ELIGIBLE_FROM, ELIGIBLE_TO, eligible_keys
-from dwelltide.session import run_folder
+from dwelltide.session import checkpoint_root, run_folder
 from dwelltide.sources.tables import read_table, write_snapshot
 
 UTC = timezone.utc
@@ -168,7 +168,7 @@ def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> Trai
     else:
         engaged_enc, feats_enc = engaged, feats
 
-    totals = topics.device_term_totals(engaged_enc, feats_enc)
+    totals = topics.stored_totals(topics.device_term_totals(engaged_enc, feats_enc))
     vocab = topics.vocabulary(totals)
     devices = engaged_enc.select("device_id").distinct()
     vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), max(len(vocab), 1), devices)
@@ -251,14 +251,16 @@ def dwell_weighted_documents(spark: SparkSession, root: str) -> DataFrame:
 def device_term_counts(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary and raw term counts per reader: the model's input."""
     _, engaged, feats = _engaged_and_features(spark, root)
-    totals = topics.device_term_totals(engaged, feats)
+    totals = topics.stored_totals(topics.device_term_totals(engaged, feats))
     vocab = topics.vocabulary(totals)
     return topics.indexed_counts(totals, vocab).select("device_id", "term", "term_index", "count")
 
 
 def _fitted(spark: SparkSession, root: str):
     _, engaged, feats = _engaged_and_features(spark, root)
-    totals = topics.device_term_totals(engaged, feats)
+    checkpoint_root(spark)
+    engaged = engaged.checkpoint(eager=True)
+    totals = topics.stored_totals(topics.device_term_totals(engaged, feats))
     vocab = topics.vocabulary(totals)
     vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), max(len(vocab), 1),
                                    engaged.select("device_id").distinct())
