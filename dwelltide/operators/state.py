@@ -88,7 +88,8 @@ def replace_by_key(old: DataFrame, new: DataFrame, key: str | list[str]) -> Data
     missing from the update vanish.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    kept = old.join(new.select(*keys).distinct(), keys, "left_anti")
+    # An anti join ignores repeated keys on its right side, so no distinct is needed.
+    kept = old.join(new.select(*keys), keys, "left_anti")
     return kept.unionByName(new.select(*old.columns))
 
 
