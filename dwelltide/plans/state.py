@@ -203,3 +203,37 @@ r AS (SELECT *, row_number() OVER (PARTITION BY cluster
       FROM s WHERE cluster BETWEEN 0 AND 9 AND score IS NOT NULL AND NOT isnan(score))
 SELECT cluster, rank::INTEGER AS rank, article_id, score FROM r WHERE rank <= 5
 """
+
+
+def best_cluster(score_state: DataFrame, k: int = 10) -> DataFrame:
+    """Per article: the cluster (0..k-1) with the highest non-NaN score, the lowest
+    cluster on ties, and how many clusters have a score.
+
+    Works on each row's map with array functions, so it needs no shuffle.
+    """
+    entries = F.transform(F.map_entries("t_spent"), lambda e: F.struct(
+        (-e["value"]).alias("neg"), e["key"].try_cast("int").alias("cluster"), e["value"].alias("score")))
+    valid = F.filter(entries, lambda x: x["cluster"].between(0, k - 1) & x["score"].isNotNull()
+                     & ~F.isnan(x["score"]))
+    return (score_state.select("article_id", valid.alias("v"))
+            .where(F.size("v") > 0)
+            .select("article_id", F.array_min("v")["cluster"].alias("cluster"),
+                    F.array_min("v")["score"].alias("score"),
+                    F.size("v").cast("int").alias("clusters")))
+
+
+def article_best_cluster(spark: SparkSession, root: str) -> DataFrame:
+    """Each article's best-scoring reader cluster, for serving articles to the
+    audience that stays longest on them."""
+    return best_cluster(read_table(spark, root, "score_state"))
+
+
+ARTICLE_BEST_CLUSTER_SQL = """
+WITH s AS (
+  SELECT article_id, TRY_CAST(unnest(map_keys(t_spent)) AS INTEGER) AS cluster,
+         unnest(map_values(t_spent)) AS score FROM score_state),
+v AS (SELECT * FROM s WHERE cluster BETWEEN 0 AND 9 AND score IS NOT NULL AND NOT isnan(score)),
+r AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY score DESC, cluster) AS rn,
+             count(*) OVER (PARTITION BY article_id) AS n FROM v)
+SELECT article_id, cluster, score, n::INTEGER AS clusters FROM r WHERE rn = 1
+"""

@@ -15,6 +15,7 @@ CASES = [
     (s.score_map_ratio, s.SCORE_MAP_RATIO_SQL),
     (s.score_state_replace, s.SCORE_STATE_REPLACE_SQL),
     (s.top_articles_per_cluster, s.TOP_ARTICLES_PER_CLUSTER_SQL),
+    (s.article_best_cluster, s.ARTICLE_BEST_CLUSTER_SQL),
 ]
 
 
