@@ -43,16 +43,16 @@ def pair_maxima(views: DataFrame, keys=("device_id", "article_id"), value: str =
     return views.groupBy(*keys).agg(F.max(value).alias(value))
 
 
-def cell_delta(pairs: DataFrame, clusters: DataFrame,
+def cell_delta(pairs: DataFrame, clusters: DataFrame | None = None,
                low: float = CLAMP_LOW, high: float = CLAMP_HIGH) -> DataFrame:
     """Per (article, cluster): sum of clamped values and number of views.
 
-    ``pairs``: ``device_id, article_id, value`` (one row per view), optionally
-    with ``cluster`` already attached; ``clusters``: ``device_id, cluster``.
-    NaN and null values are skipped.
+    ``pairs``: ``device_id, article_id, value`` (one row per view) with a
+    ``cluster`` column, or without one when ``clusters`` (``device_id,
+    cluster``) is given to join. NaN and null values are skipped.
     """
     ok = pairs.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    if "cluster" not in ok.columns:
+    if clusters is not None:
         ok = ok.join(clusters.select("device_id", "cluster"), "device_id")
     return (ok.groupBy("article_id", "cluster")
             .agg(F.sum(clamp(F.col("value"), low, high)).alias("delta_sum"),
