@@ -101,17 +101,18 @@ class ScoreStreamSink:
         dwell = self._read("dwell_state", prev, DWELL_STATE, self.initial_dwell)
         scores = self._read("score_state", prev, SCORE_STATE, self.initial_scores)
         meta_schema = "batch_id long, max_arrived timestamp, late_lines long, lines long"
-        meta_prev = self._read("meta", prev, meta_schema, None)
+        meta_prev = self._read("commits", prev, meta_schema, None)
         last_max = meta_prev.first()["max_arrived"] if meta_prev is not None else None
 
         lines = lines.dropDuplicates(["line_id"]).persist()
-        stats = lines.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
-        max_arrived = max([t for t in (last_max, stats["m"]) if t is not None], default=None)
         late = F.col("arrived_at") >= F.col("hour_start") + F.expr(f"INTERVAL {self.lateness} HOURS")
         if last_max is not None:
             horizon = F.lit(last_max) - F.expr(f"INTERVAL {self.lateness} HOURS")
             late = late | (F.col("hour_start") <= horizon)
-        late_count = lines.where(late).count()
+        stats = lines.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n"),
+                          F.count_if(late).alias("late")).first()
+        max_arrived = max([t for t in (last_max, stats["m"]) if t is not None], default=None)
+        late_count = stats["late"]
         on_time = lines.where(~late)
 
         fresh = (raw_events.score_views(on_time)
@@ -149,11 +150,10 @@ class ScoreStreamSink:
         if touched_prev is not None:
             touched = touched.unionByName(touched_prev).distinct()
         self._write(touched, "touched", batch_id)
-        self._write(self.spark.createDataFrame(
-            [(batch_id, max_arrived, late_count, stats["n"])], meta_schema), "meta", batch_id)
         lines.unpersist()
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write \
-            .parquet(self.paths.version("commits", batch_id, self.attempt))
+        # The commit marker is written last and carries the batch's figures.
+        self.spark.createDataFrame([(batch_id, max_arrived, late_count, stats["n"])], meta_schema) \
+            .write.parquet(self.paths.version("commits", batch_id, self.attempt))
 
     # ---------------------------------------------------------------- result
     def result(self) -> DataFrame:
@@ -169,8 +169,8 @@ class ScoreStreamSink:
                             scoring.cell_score(F.col("dwell_sum"), F.col("view_count")).alias("score"))
 
     def late_lines(self) -> DataFrame:
-        """Late lines dropped per batch."""
-        return self.spark.read.parquet(f"{self.paths.root}/meta")
+        """Per committed batch: lines, late lines dropped and the largest arrival seen."""
+        return self.spark.read.parquet(f"{self.paths.root}/commits")
 
 
 def run_score_stream(spark: SparkSession, source: str, work: str, assignments: DataFrame,
