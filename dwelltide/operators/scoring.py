@@ -112,7 +112,10 @@ def fold_delta(delta: DataFrame, stored: DataFrame, k: int = K,
     st = mine.select("article_id", F.col("cluster").cast("int"), null_d.alias("d_sum"),
                      null_l.alias("d_count"), F.col("dwell_sum").cast("double").alias("s"),
                      F.col("view_count").cast("bigint").alias("c"), F.lit(True).alias("is_stored"))
+    # Hash-partitioning by article once serves this grouping and the per-article
+    # map building that follows, so the cells cross the network once.
     merged = (d.unionByName(grid).unionByName(st)
+              .repartition("article_id")
               .groupBy("article_id", "cluster")
               .agg(F.sum("d_sum").alias("delta_sum"), F.sum("d_count").alias("delta_count"),
                    F.max("s").alias("s"), F.max("c").alias("c"),
