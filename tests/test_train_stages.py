@@ -79,3 +79,38 @@ def test_term_counts_match_documents(spark, sf_dir):
     got = {(r.device_id, r.term, r.term_index, r["count"])
            for r in t.device_term_counts(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_mean_rule_documents_match_python_reading(spark, duck, sf_dir):
+    import datetime as dt
+    rows = duck.sql(t.TRAIN_VIEW_INGEST_SQL).fetchall()
+    cohort = {r[0] for r in duck.sql("SELECT deviceId FROM cohort_devices WHERE deviceId IS NOT NULL").fetchall()}
+    stop = {r["word"] for r in pq.read_table(f"{sf_dir}/stopword_list.parquet").to_pylist()}
+    sums, counts = {}, Counter()
+    for _, article, dwell in rows:
+        if dwell is not None:
+            sums[article] = sums.get(article, 0.0) + dwell
+            counts[article] += 1
+    lo = dt.datetime(2026, 11, 12, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2026, 11, 16, tzinfo=dt.timezone.utc)
+    best = {}
+    for r in pq.read_table(f"{sf_dir}/articles.parquet").to_pylist():
+        groups = r["publishGroupList"] or []
+        first = groups[0]["countryCode"] if groups and groups[0] else None
+        c = r["createdAt"]
+        if r["newsLanguage"] != "english" or first != "IN" or c is None or not (lo < c < hi):
+            continue
+        key = r["_id"].split("-")[0]
+        if key not in best or (c, r["_id"].encode()) > best[key][0]:
+            best[key] = ((c, r["_id"].encode()), r)
+    words = {k: _prepare(r["title"], stop, {}, stemming=False) + _prepare(r["content"], stop, {}, stemming=False)
+             for k, (_, r) in best.items()}
+    want = {}
+    for device, article, dwell in rows:
+        if dwell is None or not counts[article]:
+            continue
+        mean = sums[article] / counts[article]
+        if dwell > mean and device in cohort and article in words:
+            want.setdefault(device, Counter()).update(words[article])
+    got = {r.device_id: Counter(r.tokens) for r in t.mean_rule_documents(spark, sf_dir).collect()}
+    assert got == want
