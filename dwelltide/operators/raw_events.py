@@ -25,7 +25,10 @@ REASONS = ("no_batch", "not_view", "no_properties", "no_device", "no_article",
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``: a line delivered twice is a copy and counts once."""
+    """One row per ``line_id``: a line delivered twice is a copy and counts once.
+
+    Select the columns you need first: the shuffle carries whatever is left.
+    """
     return lines.dropDuplicates(["line_id"])
 
 
@@ -94,23 +97,23 @@ def raw_views(lines: DataFrame, dedupe: bool = False) -> DataFrame:
     Columns: ``line_id, position, hour_start, arrived_at, device_id, article_id,
     value``. ``article_id`` uses the two-character rule of raw ids. With ``dedupe``
     a repeated delivery of a line counts once; maxima and distinct counts do not
-    need it, so callers that only take those skip the shuffle.
+    need it, so callers that only take those skip the shuffle. Repeated
+    deliveries are exact copies, so the dedupe runs on the flat view rows
+    (line_id, position) instead of shuffling whole nested lines.
     """
-    if dedupe:
-        lines = distinct_lines(lines)
-    # Filter elements inside the array first so that only views are exploded.
     views = lines.select(
         "line_id", "hour_start", "arrived_at",
         F.posexplode(F.col("batch")).alias("pos0", "element"))
     element = F.col("element")
     props = element["properties"]
-    return (views.where(is_raw_view(element))
-            .select("line_id",
-                    (F.col("pos0") + 1).cast("int").alias("position"),
-                    "hour_start", "arrived_at",
-                    props["deviceId"].alias("device_id"),
-                    tail_key(props["hashId"]).alias("article_id"),
-                    parse_time_spent(props["timeSpent"]).alias("value")))
+    out = (views.where(is_raw_view(element))
+           .select("line_id",
+                   (F.col("pos0") + 1).cast("int").alias("position"),
+                   "hour_start", "arrived_at",
+                   props["deviceId"].alias("device_id"),
+                   tail_key(props["hashId"]).alias("article_id"),
+                   parse_time_spent(props["timeSpent"]).alias("value")))
+    return out.dropDuplicates(["line_id", "position"]) if dedupe else out
 
 
 def score_views(lines: DataFrame) -> DataFrame:

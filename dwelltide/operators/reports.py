@@ -46,7 +46,7 @@ def late_lines(lines: DataFrame, hours: int = STREAM_LATENESS_HOURS) -> DataFram
     """Per hour folder: distinct lines, lines arriving too late to stream, worst delay."""
     delay = F.unix_seconds(F.col("arrived_at")) - F.unix_seconds(F.col("hour_start"))
     late = F.col("arrived_at") >= F.col("hour_start") + F.expr(f"INTERVAL {hours} HOURS")
-    return (lines.dropDuplicates(["line_id"])
+    return (lines.select("line_id", "hour_start", "arrived_at").dropDuplicates(["line_id"])
             .groupBy("hour_start")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(late).alias("late_lines"),

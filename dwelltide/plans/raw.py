@@ -36,7 +36,12 @@ def validate_lines(lines: DataFrame, out: str | None = None) -> DataFrame:
     With ``out`` the quarantined elements and the counts per reason are written
     there; bad rows never fail the job.
     """
-    checked = raw_events.validate_events(raw_events.distinct_lines(lines))
+    # Copies of a line are identical, so flat elements are deduplicated on
+    # (line_id, position) rather than shuffling whole nested lines.
+    checked = (raw_events.validate_events(lines)
+               .select("line_id", "position", "hour_start", "device_id", "hash_id", "value",
+                       "reason", "train_ok", "score_ok")
+               .dropDuplicates(["line_id", "position"]))
     result = checked.select("line_id", "position", "reason", "train_ok", "score_ok")
     if out is not None:
         stored = write_snapshot(checked, f"{out}/validated")

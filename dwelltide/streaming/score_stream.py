@@ -104,13 +104,15 @@ class ScoreStreamSink:
         meta_prev = self._read("commits", prev, meta_schema, None)
         last_max = meta_prev.first()["max_arrived"] if meta_prev is not None else None
 
-        lines = lines.dropDuplicates(["line_id"]).persist()
+        # Copies of a line only matter for the line counts; the ledger keeps maxima.
+        lines = lines.persist()
         late = F.col("arrived_at") >= F.col("hour_start") + F.expr(f"INTERVAL {self.lateness} HOURS")
         if last_max is not None:
             horizon = F.lit(last_max) - F.expr(f"INTERVAL {self.lateness} HOURS")
             late = late | (F.col("hour_start") <= horizon)
-        stats = lines.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n"),
-                          F.count_if(late).alias("late")).first()
+        line_keys = lines.select("line_id", "hour_start", "arrived_at").dropDuplicates(["line_id"])
+        stats = line_keys.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n"),
+                              F.count_if(late).alias("late")).first()
         max_arrived = max([t for t in (last_max, stats["m"]) if t is not None], default=None)
         late_count = stats["late"]
         on_time = lines.where(~late)
