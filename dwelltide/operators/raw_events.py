@@ -4,7 +4,8 @@ A line holds ``batch: [{event, properties: {deviceId, hashId, timeSpent}}]``. On
 ``timespent-front`` events with a device, an article and a finite time count as
 views. Everything here is a projection or ``posexplode`` of the line, so it runs
 map-side with no shuffle; the single shuffle is the optional drop of repeated
-deliveries (same ``line_id``).
+deliveries, done on the flat (line_id, position) rows because copies of a line
+are identical.
 """
 
 from __future__ import annotations
