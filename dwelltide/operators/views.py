@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltide.functions.keys import dash_key, tail_key
+from dwelltide.session import checkpoint_root
 
 FRONT_EVENTS = "timeSpentFrontEvents"
 HINDI_TENANTS = ("hi", "HINDI", "Hindi", "hindi")
@@ -138,6 +139,17 @@ def short_time_views(history: DataFrame, low: float = 1.0, high: float = 60.0,
 
 # --------------------------------------------------------------- engagement
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that feeds both sides of a self-join.
+
+    Catalyst infers different filters for the two sides, which defeats exchange
+    reuse, so without this the whole input plan would run twice. The reliable
+    checkpoint lives in ``spark.checkpoint.dir`` and survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def article_popularity(pairs: DataFrame, prior_sum: float = PRIOR_SUM,
                        prior_count: int = PRIOR_COUNT,
                        factor: float = ENGAGEMENT_FACTOR) -> DataFrame:
@@ -150,8 +162,14 @@ def article_popularity(pairs: DataFrame, prior_sum: float = PRIOR_SUM,
         "threshold", F.lit(factor) * F.col("pop_sum") / F.col("pop_count"))
 
 
-def engaged_views(pairs: DataFrame, **popularity_args) -> DataFrame:
-    """Rows whose dwell is strictly above the article's smoothed threshold."""
+def engaged_views(pairs: DataFrame, reuse_input: bool = True, **popularity_args) -> DataFrame:
+    """Rows whose dwell is strictly above the article's smoothed threshold.
+
+    With ``reuse_input`` the pairs are materialized once for both the article
+    statistics and the join back; pass False when they are a stored table.
+    """
+    if reuse_input:
+        pairs = materialize(pairs)
     stats = article_popularity(pairs, **popularity_args).select("article_id", "threshold")
     return (pairs.join(stats, "article_id")
             .where(F.col("dwell") > F.col("threshold"))
@@ -164,8 +182,10 @@ def article_mean_dwell(pairs: DataFrame) -> DataFrame:
         F.avg("dwell").alias("mean_dwell"), F.count("dwell").alias("pairs"))
 
 
-def above_mean_views(pairs: DataFrame) -> DataFrame:
+def above_mean_views(pairs: DataFrame, reuse_input: bool = True) -> DataFrame:
     """Rows whose dwell is strictly above the article's plain mean."""
+    if reuse_input:
+        pairs = materialize(pairs)
     means = pairs.groupBy("article_id").agg(F.avg("dwell").alias("mean_dwell"))
     return (pairs.join(means, "article_id")
             .where(F.col("dwell") > F.col("mean_dwell"))

@@ -85,11 +85,15 @@ def ingest(inputs: Inputs, today: date = TODAY, days: int = HISTORY_DAYS) -> Dat
     return history.select(*cols).unionByName(raw.select(*cols))
 
 
-def engaged_rows(rows: DataFrame, rule: str = "smoothed") -> DataFrame:
-    """Rows kept by the engagement rule, over all devices (before the cohort)."""
+def engaged_rows(rows: DataFrame, rule: str = "smoothed", reuse_input: bool = True) -> DataFrame:
+    """Rows kept by the engagement rule, over all devices (before the cohort).
+
+    ``reuse_input`` materializes the rows once for the self-join; the job passes
+    False because its rows are already a written snapshot.
+    """
     if rule == "above_mean":
-        return views.above_mean_views(rows)
-    return views.engaged_views(rows)
+        return views.above_mean_views(rows, reuse_input)
+    return views.engaged_views(rows, reuse_input)
 
 
 def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ class TrainResult:
 def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> TrainResult:
     """Run training and write every output snapshot under ``out``."""
     rows = write_snapshot(ingest(inputs, config.today, config.history_days), f"{out}/ingest")
-    engaged_all = engaged_rows(rows, config.engagement)
+    engaged_all = engaged_rows(rows, config.engagement, reuse_input=False)
     engaged = write_snapshot(in_cohort(engaged_all, inputs.cohort), f"{out}/engaged")
     write_snapshot(engaged_all.select("device_id").distinct(), f"{out}/engaged_devices")
 
