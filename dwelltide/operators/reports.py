@@ -25,10 +25,13 @@ def top_k(df: DataFrame, group: list[str], order: list, k: int, rank_col: str =
             .where(F.col(rank_col) <= k))
 
 
-def hourly_cluster_dwell(views: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Per (hour_start, cluster): views and mean clamped dwell of per-hour pair maxima."""
+def hourly_cluster_dwell(views: DataFrame, assignments: DataFrame, k: int = scoring.K) -> DataFrame:
+    """Per (hour_start, cluster): views and mean clamped dwell of per-hour pair maxima.
+
+    Reader clusters are joined straight onto the pairs, so the views are read once.
+    """
     pairs = scoring.pair_maxima(views, ("hour_start", "device_id", "article_id"))
-    return (pairs.join(clusters.select("device_id", "cluster"), "device_id")
+    return (scoring.attach_clusters(pairs, assignments, k)
             .groupBy("hour_start", "cluster")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.avg(clamp(F.col("value"), 0.0, 30.0)).alias("mean_dwell")))

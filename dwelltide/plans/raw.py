@@ -147,9 +147,7 @@ SELECT hour_start, rank::INTEGER AS rank, article_id, readers FROM k WHERE rank
 def hourly_cluster_dwell(spark: SparkSession, root: str) -> DataFrame:
     """Per hour folder and reader cluster: views and mean clamped dwell."""
     views = raw_events.score_views(_lines(spark, root))
-    devices = views.select("device_id").distinct()
-    clusters = scoring.resolve_clusters(devices, read_table(spark, root, "device_clusters"))
-    return reports.hourly_cluster_dwell(views, clusters)
+    return reports.hourly_cluster_dwell(views, read_table(spark, root, "device_clusters"))
 
 
 HOURLY_CLUSTER_DWELL_SQL = "WITH " + _q.raw_views_cte() + """,
