@@ -119,9 +119,10 @@ class ScoreStreamSink:
 
         fresh = (raw_events.score_views(on_time)
                  .groupBy("hour_start", "device_id", "article_id").agg(F.max("value").alias("value")))
+        # The merge feeds both the delta and the new ledger; keep it for the batch.
         merged = (ledger.withColumnRenamed("value", "old")
                   .join(fresh.withColumnRenamed("value", "new"),
-                        ["hour_start", "device_id", "article_id"], "full_outer"))
+                        ["hour_start", "device_id", "article_id"], "full_outer")).persist()
         old_c = clamp(F.col("old"), 0.0, 30.0)
         new_c = clamp(F.col("new"), 0.0, 30.0)
         entry_delta = (merged
@@ -129,9 +130,7 @@ class ScoreStreamSink:
                        .select("device_id", "article_id",
                                F.when(F.col("old").isNull(), new_c).otherwise(new_c - old_c).alias("d_sum"),
                                F.when(F.col("old").isNull(), 1).otherwise(0).alias("d_count")))
-        clusters = scoring.resolve_clusters(entry_delta.select("device_id").distinct(),
-                                            self.assignments, self.k)
-        delta = (entry_delta.join(clusters, "device_id")
+        delta = (scoring.attach_clusters(entry_delta, self.assignments, self.k)
                  .groupBy("article_id", "cluster")
                  .agg(F.sum("d_sum").alias("delta_sum"), F.sum("d_count").cast("bigint").alias("delta_count")))
         new_ledger = merged.select("hour_start", "device_id", "article_id",
@@ -153,6 +152,7 @@ class ScoreStreamSink:
             touched = touched.unionByName(touched_prev).distinct()
         self._write(touched, "touched", batch_id)
         lines.unpersist()
+        merged.unpersist()
         # The commit marker is written last and carries the batch's figures.
         self.spark.createDataFrame([(batch_id, max_arrived, late_count, stats["n"])], meta_schema) \
             .write.parquet(self.paths.version("commits", batch_id, self.attempt))
