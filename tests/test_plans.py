@@ -23,12 +23,17 @@ def test_no_python_outside_stemming(spark, sf_dir, fn):
 
 
 def test_history_filters_reach_the_scan(spark, sf_dir):
-    plan = _plan(history.engaged_views(spark, sf_dir))
+    plan = _plan(history.article_popularity(spark, sf_dir))
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     assert "PushedFilters" in scan and "event_day" in scan and "event_type" in scan
     assert "shortTime" not in scan and "platform" not in scan
 
 
+def test_self_join_reads_its_input_once(spark, sf_dir):
+    plan = _plan(history.engaged_views(spark, sf_dir))
+    assert "FileScan parquet" not in plan
+
+
 def test_stemming_is_the_python_step(spark, sf_dir):
     plan = _plan(articles.stemmed_tokens(spark, sf_dir))
     assert "ArrowEvalPython" in plan
