@@ -43,6 +43,14 @@ def load_or_init_vectors(keys: DataFrame, stored: DataFrame, dims: int = 20,
                          (~keep).alias("initialized"))
 
 
+def initialized_share(vectors: DataFrame) -> DataFrame:
+    """One row: vectors, freshly initialized ones and their percentage."""
+    return (vectors.agg(F.count(F.lit(1)).alias("vectors"),
+                        F.count_if(F.col("initialized")).alias("initialized"))
+            .withColumn("initialized_pct",
+                        F.try_divide(F.lit(100.0) * F.col("initialized"), F.col("vectors"))))
+
+
 def _day_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "view_history").where(F.col("event_day") == F.lit(REPORT_DAY))
 

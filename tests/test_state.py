@@ -40,3 +40,12 @@ def test_vectors_or_init(spark, sf_dir, duck):
         mean = sum(init_values) / len(init_values)
         sd = math.sqrt(sum((x - mean) ** 2 for x in init_values) / len(init_values))
         assert -0.1 <= mean <= 0.1 and 0.9 <= sd <= 1.1
+
+
+def test_initialized_share(spark, sf_dir):
+    vectors = s.vectors_or_init(spark, sf_dir)
+    rows = vectors.collect()
+    share = s.initialized_share(vectors).first()
+    assert share.vectors == len(rows)
+    assert share.initialized == sum(r.initialized for r in rows)
+    assert abs(share.initialized_pct - 100.0 * share.initialized / share.vectors) < 1e-9
