@@ -17,6 +17,8 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: ASCII signs other than letters and digits, for texts compared without punctuation.
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _random = np.random.default_rng(20)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_CODES = _BYTE_CODES.copy()
@@ -75,7 +77,8 @@ class Words:
     text_at: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, between: np.ndarray = _SPACE) -> "Words":
+        """Cut texts at the bytes that ``between`` marks, white space unless given."""
         texts = pa.concat_arrays([texts.fill_null("")])
         wide = pa.types.is_large_string(texts.type)
         offsets = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)
@@ -84,7 +87,7 @@ class Words:
         data = np.frombuffer(body, np.uint8)[offsets[0]: offsets[-1]] if body else np.zeros(0, np.uint8)
         offsets = offsets - offsets[0]
         word = np.zeros(len(data) + 2, dtype=bool)
-        word[1:-1] = ~_SPACE[data]
+        word[1:-1] = ~between[data]
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[offsets] = True
         starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))

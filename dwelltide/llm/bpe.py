@@ -33,7 +33,7 @@ COMMON_PIECES = re.compile(
     r" ?[^\W\d_]++|'(?:[stmd]|re|ve|ll)| ?\d++| ?(?:[^\s\w]|_)++|\s+(?!\S)|\s+")
 UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
 #: A task forgets the encodings it remembers when they reach this number of pieces.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_000_000
 NEVER = 1 << 60
 
 
@@ -134,7 +134,7 @@ class BpeCodec:
         cut = [self._cut(text) for text in texts]
         new = {p for pieces in cut for p in pieces}
         if len(self.known) > REMEMBERED_PIECES:
-            self.known, self.pairs = {}, {}
+            self.known = {}
         new.difference_update(self.known)
         specials = new & self.special.keys()
         self.known.update((s, (self.special[s],)) for s in specials)
