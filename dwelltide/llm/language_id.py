@@ -133,8 +133,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for block in slices(batch, "_text", max_rows=ROWS_AT_ONCE):
-                texts = ["" if t is None else t for t in block.column("_text").to_pylist()]
+            for block in slices(batch, max_rows=ROWS_AT_ONCE):
+                texts = ["" if t is None else t for t in block.column("text").to_pylist()]
                 counts = ngram_counts(texts)
                 best, score = np.zeros(len(texts), int), np.zeros(len(texts))
                 if model.languages:
@@ -144,10 +144,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
                 names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
                 score = np.where(known, score, 0.0).astype(float)
                 yield pa.RecordBatch.from_arrays(
-                    [*(block.column(i) for i in range(len(keep))), pa.array(names, pa.string()),
+                    [*(block.column(c) for c in keep), pa.array(names, pa.string()),
                      pa.array(score), pa.array(~known | (score < min_similarity))],
                     names=[*keep, "lang_pred", "score", "rejected"])
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(
         predict, f"{types}, lang_pred string, score double, rejected boolean")

@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwelltide.llm import bpe, html_text, language_id, licenses, quality_model, quality_rules, warc
+from dwelltide.llm import (
+    bpe, decontaminate, html_text, language_id, licenses, near_duplicates, quality_model, quality_rules,
+    substring_dedup, warc,
+)
 from dwelltide.llm.labelled import id_remainder, labelled_sample
 from dwelltide.session import run_folder
 
@@ -32,12 +35,24 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that 35-word repeats cover, and a digest of the words left."""
+    left = substring_dedup.remove_repeats(read(spark, root, "documents"))
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page and its length."""
     return html_text.extract_main_text(read(spark, root, "pages")) \
         .withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or reordered, with the item and its coverage."""
+    return decontaminate.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its token numbers and decoded text."""
     coded = bpe.encode_documents(read(spark, root, "documents"), tokenizer_file())
@@ -67,6 +82,11 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules.judge_documents(docs, trusted)
 
 
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of every document whose three-word shingles are nine tenths alike."""
+    return near_duplicates.link_documents(read(spark, root, "documents"), length=3, percent=90)
+
+
 def page_records(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archive back and describe each record."""
     folder = run_folder(spark, "archive")
