@@ -149,11 +149,11 @@ def remove_repeats(docs: DataFrame, length: int = 35, keep: tuple[str, ...] = ()
                 edge = np.zeros(len(words.data) + 1, np.int64)
                 np.add.at(edge, words.starts[~gone], 1)
                 np.add.at(edge, until[~gone], -1)
-                keep = np.cumsum(edge)[:-1] > 0
-                keep |= np.repeat(removed == 0, np.diff(words.text_at))
-                ends = np.concatenate([[0], np.cumsum(keep)])[words.text_at]
+                held = np.cumsum(edge)[:-1] > 0
+                held |= np.repeat(removed == 0, np.diff(words.text_at))
+                ends = np.concatenate([[0], np.cumsum(held)])[words.text_at]
                 text = pa.Array.from_buffers(pa.string(), len(texts), [
-                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(words.data[keep])])
+                    None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(words.data[held])])
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(removed, pa.int64()),
                      pc.if_else(texts.is_valid(), text, pa.scalar(None, pa.string())),
