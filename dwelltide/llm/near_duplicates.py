@@ -140,12 +140,13 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     ``doc_id`` of its group), one row per document. A null ``doc_id`` is left alone.
     """
     space = Workspace(docs.sparkSession, "near-duplicates")
-    sets = space.keep(_describe(docs, length, percent), "sets")
+    described = _describe(docs, length, percent)  # read twice: prefixes are cheaper to make again than to store
+    sets = space.keep(described.drop("prefix"), "sets")
     equal = ["n", "print1", "print2"]
     classes = sets.where("n > 0 and doc_id is not null").groupBy(*equal).agg(F.min("doc_id").alias("id"))
     members = space.keep(sets.select("doc_id", *equal).join(classes, equal, "left")
                          .select("doc_id", "n", F.coalesce("id", "doc_id").alias("id")), "members")
-    chosen = sets.join(members.where("doc_id = id and n > 0").select("doc_id"), "doc_id", "left_semi")
+    chosen = described.select("doc_id", "n", "prefix").join(members.where("doc_id = id and n > 0").select("doc_id"), "doc_id", "left_semi")
 
     tokens = chosen.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "token"))
     common = tokens.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader != last")

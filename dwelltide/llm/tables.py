@@ -20,5 +20,5 @@ class Workspace:
     def keep(self, df: DataFrame, name: str = "table") -> DataFrame:
         self.written += 1
         path = f"{self.folder}/{self.written:02d}-{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
