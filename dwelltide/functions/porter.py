@@ -1,9 +1,8 @@
 """The Porter (1980) suffix-stripping algorithm, as published.
 
 M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980. Input is
-one lower-case word; words of one or two characters are returned unchanged, as
-in the author's own published code. Letters outside a-z count as
-consonants, so words in other scripts match no suffix and stay as they are.
+one lower-case word of any length. Letters outside a-z count as consonants, so
+words in other scripts match no suffix and stay as they are.
 """
 
 from __future__ import annotations
@@ -11,39 +10,31 @@ from __future__ import annotations
 _VOWELS = frozenset("aeiou")
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+def _consonants(word: str) -> list[bool]:
+    """For each letter whether it is a consonant; y is one unless it follows one."""
+    out: list[bool] = []
+    for ch in word:
+        out.append(ch not in _VOWELS and not (ch == "y" and out and out[-1]))
+    return out
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
-    m, prev_vowel = 0, False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
-        if prev_vowel and not vowel:
-            m += 1
-        prev_vowel = vowel
-    return m
+    kinds = _consonants(stem)
+    return sum(after and not before for before, after in zip(kinds, kinds[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(word: str) -> bool:
-    return len(word) >= 2 and word[-1] == word[-2] and _is_consonant(word, len(word) - 1)
+    return len(word) >= 2 and word[-1] == word[-2] and _consonants(word)[-1]
 
 
 def _cvc(word: str) -> bool:
     """Ends consonant-vowel-consonant, the last not w, x or y."""
-    n = len(word)
-    return (n >= 3 and _is_consonant(word, n - 1) and not _is_consonant(word, n - 2)
-            and _is_consonant(word, n - 3) and word[-1] not in "wxy")
+    return _consonants(word)[-3:] == [True, False, True] and word[-1] not in "wxy"
 
 
 # Suffix rules of steps 2, 3 and 4 of the paper, in its order.
@@ -137,8 +128,6 @@ def _step5(w: str) -> str:
 
 def stem(word: str) -> str:
     """Porter stem of one lower-case word."""
-    if len(word) <= 2:
-        return word
     w = _step1a(word)
     w = _step1b(w)
     w = _step1c(w)

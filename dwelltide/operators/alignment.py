@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLUSTERS = 1000
-
 
 def cluster_sizes(old: DataFrame, new: DataFrame) -> DataFrame:
     """``labels, cluster, devices`` for the stored ('old') and fresh ('new') labels."""
@@ -69,9 +67,9 @@ def greedy_alignment(overlaps: list[tuple[int, int, float]], new_ids: list[int],
 def align_clusters(new: DataFrame, old: DataFrame, k: int = 10) -> DataFrame:
     """``new_cluster, aligned_cluster, overlap_pct``: the stable id of each new cluster."""
     overlap = cluster_overlap(new, old, k)
-    rows = overlap.limit(MAX_CLUSTERS * MAX_CLUSTERS).collect()
-    new_ids = [r[0] for r in new.select("cluster").distinct().limit(MAX_CLUSTERS).collect()]
-    old_ids = [r[0] for r in old.select("cluster").distinct().limit(MAX_CLUSTERS).collect()]
+    rows = overlap.collect()
+    new_ids = [r[0] for r in new.select("cluster").distinct().collect()]
+    old_ids = [r[0] for r in old.select("cluster").distinct().collect()]
     mapping = greedy_alignment([(r.new_cluster, r.old_cluster, r.overlap_pct) for r in rows],
                                new_ids, old_ids)
     return new.sparkSession.createDataFrame(

@@ -1,100 +1,50 @@
 """Article text preparation: light profile (punctuation, case, split, stop words)
 and full profile (plus Porter stems and noun lemmas).
 
-Stop words and lemmas are small dictionaries. When a dictionary is within
-``DICTIONARY_LIMIT`` entries it is inlined into the plan as a literal array or
-map and applied per row with ``filter``/``transform``, with no shuffle. A larger
-dictionary is applied by exploding tokens with their positions and joining, which
-scales with any dictionary size.
+Each distinct word is looked up, stemmed and lemmatized once. The articles' words
+are then joined to their prepared forms, which works alike for dictionaries and
+article stores of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltide.functions.keys import dash_key
 from dwelltide.functions.text import light_tokens, stem_tokens
 
-DICTIONARY_LIMIT = 20_000
-
-
-def _small(df: DataFrame, limit: int = DICTIONARY_LIMIT):
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the cluster when the scan gives fewer partitions
-    than cores, so that the Python stemming step runs on every core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 class TextPrep:
     """Reusable text preparation bound to one stop-word list and lemma table."""
 
-    def __init__(self, stopwords: DataFrame, lemmas: DataFrame | None = None,
-                 limit: int = DICTIONARY_LIMIT):
-        self.stopwords = stopwords.select(F.col("word")).where(F.col("word").isNotNull())
-        self.lemmas = None if lemmas is None else lemmas.select("token", "lemma")
-        words = _small(self.stopwords, limit)
-        self._stop_lit = None if words is None else F.array(*[F.lit(r["word"]) for r in words]) \
-            if words else F.array().cast("array<string>")
-        self._lemma_lit = None
-        if self.lemmas is not None:
-            pairs = _small(self.lemmas, limit)
-            if pairs is not None:
-                self._lemma_lit = (F.create_map(*[F.lit(x) for r in pairs for x in (r["token"], r["lemma"])])
-                                   if pairs else F.create_map().cast("map<string,string>"))
-
-    @property
-    def inlined(self) -> bool:
-        """True when both dictionaries are small enough to inline into the plan."""
-        return self._stop_lit is not None and (self.lemmas is None or self._lemma_lit is not None)
-
-    # Column-level steps (literal dictionaries) -------------------------------
-    def drop_stopwords(self, tokens: Column) -> Column:
-        return F.filter(tokens, lambda t: ~F.array_contains(self._stop_lit, t))
-
-    def apply_lemmas(self, tokens: Column) -> Column:
-        return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(self._lemma_lit, t), t))
-
-    # DataFrame-level preparation --------------------------------------------
-    def prepare(self, df: DataFrame, text_col: str, out: str, full: bool = True) -> DataFrame:
-        """Add ``out``: tokens of ``text_col`` (null text gives null)."""
-        tokens = light_tokens(F.col(text_col))
-        small = self._stop_lit is not None and (not full or self.lemmas is None
-                                                or self._lemma_lit is not None)
-        if full:
-            df = spread(df)
-        if small:
-            tokens = self.drop_stopwords(tokens)
-            if full:
-                tokens = stem_tokens(tokens)
-                if self.lemmas is not None:
-                    tokens = self.apply_lemmas(tokens)
-            return df.withColumn(out, tokens)
-        return self._prepare_by_join(df.withColumn(out, tokens), out, full)
-
-    def _prepare_by_join(self, df: DataFrame, col: str, full: bool) -> DataFrame:
-        keyed = df.withColumn("_row", F.monotonically_increasing_id())
-        exploded = keyed.select("_row", F.posexplode(col).alias("_pos", "token"))
-        kept = exploded.join(self.stopwords.withColumnRenamed("word", "token"), "token", "left_anti")
-        if full:
-            kept = kept.withColumn("token", F.explode(stem_tokens(F.array("token"))))
-            if self.lemmas is not None:
-                kept = (kept.join(self.lemmas, "token", "left")
-                        .withColumn("token", F.coalesce("lemma", "token")).drop("lemma"))
-        regrouped = kept.groupBy("_row").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("_pos", "token"))),
-                        lambda s: s["token"]).alias("_tokens"))
-        out = keyed.join(regrouped, "_row", "left").withColumn(
-            col, F.when(F.col(col).isNull(), F.lit(None))
-            .otherwise(F.coalesce("_tokens", F.array().cast("array<string>"))))
-        return out.drop("_row", "_tokens")
+    def __init__(self, stopwords: DataFrame, lemmas: DataFrame | None = None):
+        self.stopwords = stopwords.select(F.col("word").alias("token"))
+        self.lemmas = None if lemmas is None else \
+            lemmas.groupBy(F.col("token").alias("word")).agg(F.min("lemma").alias("lemma"))
+
+    def prepared_words(self, tokens: DataFrame, full: bool) -> DataFrame:
+        """``token, word``: the prepared form of each distinct token that is no stop word."""
+        words = tokens.select("token").distinct().join(self.stopwords, "token", "left_anti")
+        if not full:
+            return words.withColumn("word", F.col("token"))
+        words = words.withColumn("word", F.get(stem_tokens(F.array("token")), 0))
+        if self.lemmas is None:
+            return words
+        return words.join(self.lemmas, "word", "left").select("token", F.coalesce("lemma", "word").alias("word"))
+
+    def prepare(self, df: DataFrame, key: str, columns: Sequence[str], full: bool = True) -> DataFrame:
+        """``key`` and ``tokens``: the prepared words of the text ``columns``, one column
+        after the other. ``key`` must be unique; null texts have no words."""
+        empty = F.array().cast("array<string>")
+        raw = F.concat(*[F.coalesce(light_tokens(F.col(c)), empty) for c in columns])
+        placed = df.select(key, F.posexplode(raw).alias("at", "token"))
+        ordered = F.array_sort(F.collect_list(F.struct("at", "word")))
+        found = placed.join(self.prepared_words(placed, full), "token").groupBy(key) \
+            .agg(F.transform(ordered, lambda s: s["word"]).alias("tokens"))
+        return df.select(key).join(found, key, "left").select(key, F.coalesce("tokens", empty).alias("tokens"))
 
 
 # ------------------------------------------------------------------ articles
@@ -129,20 +79,5 @@ def created_between(articles: DataFrame, begin, end) -> DataFrame:
 
 
 def article_features(texts: DataFrame, prep: TextPrep) -> DataFrame:
-    """Fully prepared title tokens followed by body tokens, per article key.
-
-    Stemming is per token, so with inlined dictionaries title and body are
-    joined first and stemmed in one pass through Python.
-    """
-    empty = F.array().cast("array<string>")
-    if prep.inlined:
-        both = F.concat(F.coalesce(prep.drop_stopwords(light_tokens(F.col("title"))), empty),
-                        F.coalesce(prep.drop_stopwords(light_tokens(F.col("content"))), empty))
-        tokens = stem_tokens(both)
-        if prep.lemmas is not None:
-            tokens = prep.apply_lemmas(tokens)
-        return spread(texts).select("article_id", tokens.alias("tokens"))
-    t = prep.prepare(texts, "title", "title_tokens")
-    t = prep.prepare(t, "content", "content_tokens")
-    return t.select("article_id", F.concat(F.coalesce("title_tokens", empty),
-                                           F.coalesce("content_tokens", empty)).alias("tokens"))
+    """Fully prepared title tokens followed by body tokens, per article key."""
+    return prep.prepare(texts, "article_id", ["title", "content"])

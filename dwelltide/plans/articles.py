@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +14,24 @@ from dwelltide.plans.history import REPORT_DAY
 from dwelltide.sources.tables import read_table
 
 UTC = timezone.utc
-# Training window of article creation: strictly between these instants.
-ELIGIBLE_FROM = datetime(2026, 11, 12, tzinfo=UTC)
-ELIGIBLE_TO = datetime(2026, 11, 16, tzinfo=UTC)
+TODAY = date(2026, 11, 15)
+HISTORY_DAYS = 3
+
+
+def creation_window(today: date = TODAY, days: int = HISTORY_DAYS) -> tuple[datetime, datetime]:
+    """Training on ``today`` uses articles created strictly between these instants: the
+    start of its first history day and the end of ``today``, in UTC."""
+    start = datetime(today.year, today.month, today.day, tzinfo=UTC)
+    return start - timedelta(days=days), start + timedelta(days=1)
 
 
 def _articles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "articles")
 
 
-def eligible_keys(articles: DataFrame, begin=ELIGIBLE_FROM, end=ELIGIBLE_TO) -> DataFrame:
-    """Distinct keys of eligible articles created in the window: ``article_id``."""
-    chosen = text.eligible(text.created_between(articles, begin, end))
+def eligible_keys(articles: DataFrame, today: date = TODAY, days: int = HISTORY_DAYS) -> DataFrame:
+    """Distinct keys of eligible articles created in the window of ``today``: ``article_id``."""
+    chosen = text.eligible(text.created_between(articles, *creation_window(today, days)))
     return chosen.select(dash_key(F.col("_id")).alias("article_id")).distinct()
 
 
@@ -129,8 +135,7 @@ def _prep(spark: SparkSession, root: str, lemmas: bool = True) -> text.TextPrep:
 
 def _body_tokens(spark: SparkSession, root: str, full: bool, lemmas: bool) -> DataFrame:
     bodies = _articles(spark, root).where(F.col("content").isNotNull()).select("_id", "content")
-    prep = _prep(spark, root, lemmas)
-    return prep.prepare(bodies, "content", "tokens", full=full).select("_id", "tokens")
+    return _prep(spark, root, lemmas).prepare(bodies, "_id", ["content"], full)
 
 
 def article_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -292,26 +292,18 @@ GROUP BY 1, 2
 """
 
 
-def reach_estimate(rows: DataFrame, key: str, item: str, rsd: float = 0.02,
-                   exact_below: int = 2000) -> DataFrame:
-    """Distinct ``item`` per ``key``: a HyperLogLog++ sketch, exact for small keys.
-
-    Spark's sketch has no sparse form, so two items can share a register and a
-    key with two readers can read as one. Keys whose estimate is below
-    ``exact_below`` are therefore counted exactly from their distinct pairs;
-    they are small by construction, so that pass carries no hot key. Large keys
-    keep the sketch, whose relative error is about ``rsd``.
+def reach_estimate(rows: DataFrame, key: str, item: str, log_size: int = 14) -> DataFrame:
+    """Distinct ``item`` per ``key`` by a mergeable HyperLogLog sketch.
+
+    Small keys stay in the sketch's exact list form; for large ones the relative
+    error is about ``1 / sqrt(2 ** log_size)``.
     """
-    est = rows.groupBy(key).agg(F.approx_count_distinct(item, rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select(key)
-    exact = (rows.join(small, key, "left_semi").select(key, item).distinct()
-             .groupBy(key).agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, key, "left")
-            .select(key, F.coalesce("exact", "est").cast("bigint").alias("readers_est")))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(item, log_size))
+    return rows.groupBy(key).agg(sketch.cast("bigint").alias("readers_est"))
 
 
 def article_reach_estimate(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct readers per article key (sketch, exact for small keys)."""
+    """Approximate distinct readers per article key (one scan, one sketch per key)."""
     rows = (_history(spark, root)
             .where((F.col("event_type") == views.FRONT_EVENTS) & F.col("deviceId").isNotNull()
                    & (F.col("deviceId") != "") & F.col("hashId").isNotNull())

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from dwelltide.functions.keys import dash_key
 from dwelltide.operators import alignment, cohorts, raw_events, scoring, state, text, topics, views
 from dwelltide.plans import sql_parts as _q
-from dwelltide.plans.articles import ELIGIBLE_FROM, ELIGIBLE_TO, eligible_keys
+from dwelltide.plans import articles as article_plans
+from dwelltide.plans.articles import HISTORY_DAYS, TODAY, creation_window, eligible_keys
 from dwelltide.session import checkpoint_root, run_folder
 from dwelltide.sources.tables import read_table, write_snapshot
 
 UTC = timezone.utc
-TODAY = date(2026, 11, 15)
-HISTORY_DAYS = 3
 COHORT_SIZE = 20000
 
 
@@ -72,7 +71,7 @@ def ingest(inputs: Inputs, today: date = TODAY, days: int = HISTORY_DAYS) -> Dat
 
     Both sides keep eligible articles only; a pair seen in both gives two rows.
     """
-    keys = eligible_keys(inputs.articles)
+    keys = eligible_keys(inputs.articles, today, days)
     past = [today - timedelta(days=i) for i in range(days, 0, -1)]
     history = views.history_pairs(inputs.history, past).join(keys, "article_id", "left_semi")
     start = _day_start(today)
@@ -100,22 +99,17 @@ def in_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return rows.join(cohorts.cohort_ids(cohort), "device_id", "left_semi")
 
 
-def article_texts(articles: DataFrame) -> DataFrame:
-    """Newest eligible article per key within the training window."""
-    chosen = text.eligible(text.created_between(articles, ELIGIBLE_FROM, ELIGIBLE_TO))
+def article_texts(articles: DataFrame, today: date = TODAY, days: int = HISTORY_DAYS) -> DataFrame:
+    """Newest eligible article per key within the training window of ``today``."""
+    chosen = text.eligible(text.created_between(articles, *creation_window(today, days)))
     return text.newest_per_key(chosen)
 
 
-def features(inputs: Inputs, profile: str = "full") -> DataFrame:
-    """``article_id, tokens`` of the training articles in the given text profile."""
-    texts = article_texts(inputs.articles)
-    if profile == "light":
-        prep = text.TextPrep(inputs.stopwords, None)
-        t = prep.prepare(texts, "title", "tt", full=False)
-        t = prep.prepare(t, "content", "ct", full=False)
-        empty = F.array().cast("array<string>")
-        return t.select("article_id", F.concat(F.coalesce("tt", empty), F.coalesce("ct", empty)).alias("tokens"))
-    return text.article_features(texts, text.TextPrep(inputs.stopwords, inputs.lemmas))
+def features(inputs: Inputs, texts: DataFrame, profile: str = "full") -> DataFrame:
+    """``article_id, tokens`` of articles in the given text profile."""
+    full = profile == "full"
+    prep = text.TextPrep(inputs.stopwords, inputs.lemmas if full else None)
+    return prep.prepare(texts, "article_id", ["title", "content"], full)
 
 
 def documents(rows: DataFrame, feats: DataFrame, weight=None, keep_textless: bool = True) -> DataFrame:
@@ -132,8 +126,8 @@ def documents(rows: DataFrame, feats: DataFrame, weight=None, keep_textless: boo
 
 
 def dwell_weight(dwell_col: str = "dwell"):
-    """Token repeats for a row: trunc(min(100, dwell) / 8) + 1."""
-    return (F.floor(F.least(F.col(dwell_col), F.lit(100.0)) / 8).cast("int") + 1)
+    """Token repeats for a row: min(100, dwell) / 8 truncated toward zero, plus 1."""
+    return (F.least(F.col(dwell_col), F.lit(100.0)) / 8).cast("int") + 1
 
 
 # ---------------------------------------------------------------- the job
@@ -155,7 +149,9 @@ def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> Trai
     engaged = write_snapshot(in_cohort(engaged_all, inputs.cohort), f"{out}/engaged")
     write_snapshot(engaged_all.select("device_id").distinct(), f"{out}/engaged_devices")
 
-    feats = write_snapshot(features(inputs, config.text_profile), f"{out}/features")
+    feats = write_snapshot(features(
+        inputs, article_texts(inputs.articles, config.today, config.history_days), config.text_profile),
+        f"{out}/features")
     device_key, article_key = "device_id", "article_id"
     if config.dense_ids:
         dev_idx = cohorts.dense_index(engaged.select(F.col("device_id").alias("key")))
@@ -237,7 +233,7 @@ def engaged_cohort_views(spark: SparkSession, root: str) -> DataFrame:
 def _engaged_and_features(spark: SparkSession, root: str):
     inputs = load_inputs(spark, root)
     engaged = in_cohort(engaged_rows(ingest(inputs)), inputs.cohort)
-    return inputs, engaged, features(inputs)
+    return inputs, engaged, features(inputs, article_texts(inputs.articles))
 
 
 def device_token_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +244,9 @@ def device_token_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def dwell_weighted_documents(spark: SparkSession, root: str) -> DataFrame:
     """Reader documents whose article words repeat more the longer the reader stayed."""
-    _, engaged, feats = _engaged_and_features(spark, root)
+    inputs = load_inputs(spark, root)
+    engaged = in_cohort(engaged_rows(ingest(inputs)), inputs.cohort)
+    feats = features(inputs, article_plans.article_texts(inputs.articles))
     return documents(engaged, feats, weight=dwell_weight())
 
 
@@ -316,7 +314,7 @@ def mean_rule_documents(spark: SparkSession, root: str) -> DataFrame:
     """Draft-rule documents: above-mean views, cohort readers, light text profile."""
     inputs = load_inputs(spark, root)
     kept = in_cohort(engaged_rows(ingest(inputs), "above_mean"), inputs.cohort)
-    return documents(kept, features(inputs, "light"), keep_textless=False)
+    return documents(kept, features(inputs, article_texts(inputs.articles), "light"), keep_textless=False)
 
 
 def train_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Raw lines are read as a file stream with the declared schema. Each micro-batch
 (``foreachBatch``):
 
-1. drops lines that arrive ``lateness`` hours or more after their hour starts,
-   or whose hour is already closed by the watermark, and logs how many;
+1. drops lines that arrived ``lateness`` hours or more after their hour started, in
+   whatever order the files come, and logs how many;
 2. reduces the batch to the maximum value per (hour, device, article);
 3. merges it into the ledger, the restartable state of the stream: a new
    entry adds its clamped value and a count of 1 to its cell, a raised maximum
@@ -16,9 +16,9 @@ Every output of batch ``b`` is written to a folder versioned ``b`` under a
 fresh attempt id, and a commit marker naming the attempt is written last. A
 batch that is replayed after a failure starts from the newest committed version
 before it and writes a new attempt, and a committed batch is skipped, so the
-sink is exactly-once and never deletes anything. Ledger entries of
-hours closed by the watermark (largest arrival seen minus ``lateness``) are
-final and are pruned, which bounds the state to the open hours.
+sink is exactly-once and never deletes anything. Ledger entries are pruned once
+their hour started ``ledger_hours`` before the largest arrival seen, which bounds
+the state. Files may be read out of order by up to that time.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class ScoreStreamSink:
 
     def __init__(self, spark: SparkSession, paths: StreamPaths, assignments: DataFrame,
                  dwell_state: DataFrame, score_state: DataFrame, k: int = scoring.K,
-                 lateness_hours: int = 4):
+                 lateness_hours: int = 4, ledger_hours: int = 96):
         self.spark = spark
         self.paths = paths
         self.assignments = assignments
@@ -73,6 +73,7 @@ class ScoreStreamSink:
         self.initial_scores = score_state
         self.k = k
         self.lateness = lateness_hours
+        self.ledger_hours = ledger_hours
         self.attempt = uuid.uuid4().hex[:12]
 
     # ------------------------------------------------------------ snapshots
@@ -107,9 +108,6 @@ class ScoreStreamSink:
         # Copies of a line only matter for the line counts; the ledger keeps maxima.
         lines = lines.persist()
         late = F.col("arrived_at") >= F.col("hour_start") + F.expr(f"INTERVAL {self.lateness} HOURS")
-        if last_max is not None:
-            horizon = F.lit(last_max) - F.expr(f"INTERVAL {self.lateness} HOURS")
-            late = late | (F.col("hour_start") <= horizon)
         line_keys = lines.select("line_id", "hour_start", "arrived_at").dropDuplicates(["line_id"])
         stats = line_keys.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n"),
                               F.count_if(late).alias("late")).first()
@@ -136,7 +134,7 @@ class ScoreStreamSink:
         new_ledger = merged.select("hour_start", "device_id", "article_id",
                                    F.greatest("old", "new").alias("value"))
         if max_arrived is not None:
-            keep_after = F.lit(max_arrived) - F.expr(f"INTERVAL {self.lateness} HOURS")
+            keep_after = F.lit(max_arrived) - F.expr(f"INTERVAL {self.ledger_hours} HOURS")
             new_ledger = new_ledger.where(F.col("hour_start") > keep_after)
 
         cells = scoring.fold_delta(delta, state.valid_dwell_cells(dwell), self.k)

@@ -38,4 +38,14 @@ def test_stream_restarts_without_double_counting(spark, duck, sf_dir):
     late = sink.late_lines().agg(F.sum("late_lines")).first()[0]
     want_late = duck.sql("SELECT count(DISTINCT line_id) FROM view_batches "
                          "WHERE arrived_at >= hour_start + INTERVAL 4 HOUR").fetchall()[0][0]
-    assert late >= want_late
+    assert late == want_late
+
+
+def test_on_time_lines_count_in_any_file_order(spark, duck, sf_dir):
+    source, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    lines, day, days = _split_by_arrival(spark, sf_dir, source)
+    for i, d in enumerate(reversed(days)):
+        lines.where(day == d).coalesce(1).write.parquet(f"{source}/part-{i:03d}")
+    sink = run_score_stream(spark, f"{source}/*", work, read_table(spark, sf_dir, "device_clusters"),
+                            read_table(spark, sf_dir, "dwell_state"), read_table(spark, sf_dir, "score_state"))
+    assert_same_rows(sink.result(), duck, score.SCORE_STREAM_SQL)

@@ -114,3 +114,16 @@ def test_mean_rule_documents_match_python_reading(spark, duck, sf_dir):
             want.setdefault(device, Counter()).update(words[article])
     got = {r.device_id: Counter(r.tokens) for r in t.mean_rule_documents(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_article_window_follows_the_run_date(spark, sf_dir):
+    from datetime import date, timedelta
+    inputs = t.load_inputs(spark, sf_dir)
+    rows = pq.read_table(f"{sf_dir}/articles.parquet", columns=["_id", "createdAt"]).to_pylist()
+    created = {}
+    for r in rows:
+        if r["createdAt"]:
+            created.setdefault(r["_id"].split("-")[0], []).append(r["createdAt"].date())
+    for today in (date(2026, 11, 12), date(2026, 11, 15)):
+        keys = [r.article_id for r in t.eligible_keys(inputs.articles, today).collect()]
+        assert keys and all(any(today - timedelta(days=3) <= d <= today for d in created[k]) for k in keys)
