@@ -27,7 +27,7 @@ from dwelltide.llm.tables import Workspace
 
 COUNTERS = 1 << 20
 CHUNK = 1 << 14
-PARTS = 32
+PARTS = 128
 
 
 def ngram_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
