@@ -111,9 +111,18 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil(percent * (n + m) / (100 + percent))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts' n-gram sets are similar enough."""
-    both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, space: Workspace, length: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts' n-gram sets are similar enough.
+
+    Counts by hash part bound the overlap first, so that only texts of likely pairs move.
+    """
+    parts = sets.select("doc_id", "n", "parts")
+    bound = F.aggregate(F.zip_with("p", "q", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
+    likely = space.keep(pairs.join(parts.toDF("a", "n", "p"), "a").join(parts.toDF("b", "m", "q"), "b")
+                        .where(bound >= _needed(F.col("n"), F.col("m"), percent)).select("a", "b"), "likely")
+    texts = space.keep(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        likely.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_semi"), "texts")
+    both = likely.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +136,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
                     linked.append(100 * common >= percent * (len(x) + len(y) - common))
                 yield block.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return space.keep(both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "links")
 
 
 def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -151,11 +160,9 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     tokens = chosen.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "token"))
     common = tokens.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader != last")
     shared = space.keep(tokens.join(common.select("token", "leader"), "token"), "shared")
-    texts = space.keep(docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-                       .join(shared.select("id").distinct(), "id", "left_semi"), "texts")
 
     first = shared.where("id != leader").groupBy("id").agg(F.min("leader").alias("a")).select("a", F.col("id").alias("b"))
-    links = space.keep(_verify(first, texts, length, percent), "links")
+    links = _similar(first, sets, docs, space, length, percent)
     groups = connected_components(links, space)
 
     placed = shared.drop("leader").join(groups.withColumnRenamed("node", "id"), "id", "left") \
@@ -168,11 +175,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                   & ((F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id"))))
                   & (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)) \
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    parts = sets.select("doc_id", "n", "parts")
-    bound = F.aggregate(F.zip_with("p", "q", lambda p, q: F.least(p, q)), F.lit(0), lambda s, v: s + v)
-    rest = rest.join(parts.toDF("a", "n", "p"), "a").join(parts.toDF("b", "m", "q"), "b") \
-        .where(bound >= _needed(F.col("n"), F.col("m"), percent)).select("a", "b")
-    more = space.keep(_verify(rest, texts, length, percent), "links")
+    more = _similar(rest, sets, docs, space, length, percent)
     groups = connected_components(links.union(more), space)
     return members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
