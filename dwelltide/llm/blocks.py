@@ -34,7 +34,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * BLOCK_BYTES)
+            size = n + n // 4
             steps = np.full(size, self.base, dtype=np.uint64)
             back = np.full(size, self.inverse, dtype=np.uint64)
             steps[0] = back[0] = 1
