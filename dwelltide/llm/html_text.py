@@ -3,7 +3,8 @@
 A page is cut into blocks of text at its block-level tags. The first pass decides
 clear cases by link density, length and the share of stop words, and by markup that
 names its purpose (``nav``, ``aside``, ``class="ad"``, ...). Short blocks stay open;
-in the second pass they take the label of the nearest decided neighbour.
+in the second pass they take the label of the nearest decided neighbour. An
+``article`` or ``main`` element speaks for its blocks, but doesn't decide alone.
 """
 
 from __future__ import annotations
@@ -53,17 +54,23 @@ INVISIBLE = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORE
 
 LONG_WORDS = 12
 MAX_LINK_SHARE = 0.5
+MAX_LINKS = 2
 MIN_STOP_SHARE = 0.08
 
 
 @dataclass
 class Block:
-    """Text between two block-level tags, with what the rules need to know of it."""
+    """Text between two block-level tags, with what the rules need to know of it.
+
+    ``part`` numbers the outermost ``article`` or ``main`` element around the block;
+    it is 0 outside of them.
+    """
 
     text: str
     link_share: float
+    links: int
     barred: bool
-    in_article: bool
+    part: int
 
 
 def _marks_other(attributes: str) -> bool:
@@ -80,19 +87,19 @@ def page_blocks(html: str) -> list[Block]:
     element, and a new paragraph or list item closes the one before it.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]
     opened: Counter[str] = Counter()
     parts: list[str] = []
-    linked, in_link, breaks, at = 0, False, 0, 0
+    linked, links, in_link, breaks, at, landmarks = 0, 0, False, 0, 0, 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, links
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, barred, article = stack[-1]
-            blocks.append(Block(text, min(1.0, linked / len(text)), barred, article))
+            _, barred, part = stack[-1]
+            blocks.append(Block(text, min(1.0, linked / len(text)), links, barred, part))
         parts.clear()
-        linked = 0
+        linked = links = 0
 
     def add(text: str) -> None:
         nonlocal linked, breaks
@@ -116,6 +123,7 @@ def page_blocks(html: str) -> list[Block]:
         tag, attributes = match[3].lower(), match[4]
         if tag == "a":
             in_link = not match[2]
+            links += in_link
         if tag == "br":
             breaks += 1
             parts.append(" ")
@@ -130,47 +138,69 @@ def page_blocks(html: str) -> list[Block]:
         elif tag not in VOID:
             if stack[-1][0] == "p" or tag == "li" == stack[-1][0]:
                 close(stack[-1][0])
-            _, barred, article = stack[-1]
-            barred = barred or tag in HIDDEN or (tag == "header" and not article) or \
+            _, barred, part = stack[-1]
+            barred = barred or tag in HIDDEN or (tag == "header" and not part) or \
                 bool(attributes) and tag not in ("html", "body", "main") and _marks_other(attributes)
-            stack.append((tag, barred, article or tag in ("article", "main")))
+            if not part and tag in ("article", "main"):
+                landmarks += 1
+                part = landmarks
+            stack.append((tag, barred, part))
             opened[tag] += 1
     add(html[at:])
     flush()
     return blocks
 
 
-def classify(blocks: list[Block]) -> list[bool]:
-    """Whether each block belongs to the main text.
+def _link_list(blocks: list[Block], i: int) -> bool:
+    """Whether a block is mostly links and not a single linked line of an article."""
+    b = blocks[i]
+    if b.link_share <= MAX_LINK_SHARE:
+        return False
+    return not b.part or b.links > MAX_LINKS or any(
+        n.link_share > MAX_LINK_SHARE and (n.part, n.barred) == (b.part, b.barred)
+        for n in blocks[max(0, i - 1):i] + blocks[i + 1:i + 2])
 
-    Where a page has an ``article`` or ``main`` element with text of its own, all
-    other blocks are out and long blocks in it are in. Elsewhere a long block is in
-    if enough of its words are stop words. Short blocks follow the nearest decided
-    block; between two as near, or with none decided, they are in.
-    """
-    landmark = any(b.in_article and not b.barred for b in blocks)
+
+def _first_pass(blocks: list[Block]) -> list[bool | None]:
+    """Labels of the clear cases: in, out, or None for blocks that stay open."""
     labels: list[bool | None] = []
-    for b in blocks:
+    for i, b in enumerate(blocks):
         words = b.text.lower().split()
-        if b.barred or landmark and not b.in_article or b.link_share > MAX_LINK_SHARE and not landmark:
+        if b.barred or _link_list(blocks, i):
             labels.append(False)
         elif len(words) < LONG_WORDS:
             labels.append(None)
+        elif sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
+            labels.append(True)
         else:
-            labels.append(landmark or sum(w in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words))
-    if landmark:  # what surrounds the article says nothing about the short blocks in it
-        return [label is not False for label in labels]
-    before, nearest = None, [(len(blocks) + 1, True)] * len(blocks)
-    for i, label in enumerate(labels):
-        before = (i, label) if label is not None else before
-        if before:
-            nearest[i] = (i - before[0], before[1])
-    after = None
-    for i in range(len(blocks) - 1, -1, -1):
-        after = (i, labels[i]) if labels[i] is not None else after
-        if after and (after[0] - i, not after[1]) < (nearest[i][0], not nearest[i][1]):
-            nearest[i] = (after[0] - i, after[1])
-    return [near[1] for near in nearest]
+            labels.append(None if b.part else False)
+    return labels
+
+
+def classify(blocks: list[Block]) -> list[bool]:
+    """Whether each block belongs to the main text.
+
+    Lists of links are out, and so is what its markup names as something else. A long
+    block is in if enough of its words are stop words, wherever it stands. If not, it
+    is out, but stays open inside an ``article`` or ``main`` element, as tables and
+    listings do there. Open blocks follow the nearest decided block on their side of
+    such an element's border; between two as near they are in. Inside the element,
+    parts barred by their markup say nothing about the blocks around them. On a page
+    without any long block that is in, all open blocks inside the element are in, and
+    so are others with no decided one to follow.
+    """
+    labels = _first_pass(blocks)
+    alone = True not in labels
+    nearest = [(len(blocks) + 1, not alone)] * len(blocks)
+    for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
+        last: dict[int, int] = {}
+        for i in order:
+            part = blocks[i].part
+            if labels[i] is not None and not (part and blocks[i].barred):
+                last[part] = i
+            if part in last and not (part and alone):
+                nearest[i] = min(nearest[i], (abs(i - last[part]), not labels[last[part]]))
+    return [not out if label is None else label for label, (_, out) in zip(labels, nearest)]
 
 
 def main_text(html: str) -> str:

@@ -176,6 +176,19 @@ def test_main_text_of_a_page_without_article_element():
     assert html_text.main_text("<article><p>a\n b<br>c</p><div class=ad>d</div>e") == "a b c\ne"
 
 
+def test_main_text_is_not_decided_by_an_article_element_alone():
+    long = "This is one of the paragraphs that tell the story of the town and of its people."
+    teaser = f"<article><h3>Next week</h3></article><div><h1>Town</h1><p>{long}</p><p>{long}</p></div>"
+    assert html_text.main_text(teaser).split("\n") == ["Town", long, long]
+    links = "".join(f"<li><a href=/{i}>Another headline of the day</a></li>" for i in range(5))
+    row = " | ".join(f"<a href=/{i}>Another headline of the day</a>" for i in range(5))
+    page = f"<nav>Home</nav><main><h1><a href=/>Town</a></h1><p>{long}</p><p>{long}</p><ul>{links}</ul><p>{row}</p></main>"
+    assert html_text.main_text(page).split("\n") == ["Town", long, long]
+    table = " ".join(f"row{i}" for i in range(20))
+    assert html_text.main_text(f"<nav>Home</nav><article><p>{long}</p><pre>{table}</pre></article>") == f"{long}\n{table}"
+    assert html_text.main_text(f"<article><p>A short note.</p><ul>{links}</ul></article>") == "A short note."
+
+
 def test_archive_gives_back_every_record(spark):
     html = ["x" * 1000, "x" * 1000, "é" * 600, "x" * 999, "x" * 999, None, "", "a\r\n\r\nb"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://h/{i}\r\nX: y", h) for i, h in enumerate(html)],
