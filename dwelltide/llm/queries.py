@@ -12,7 +12,7 @@ from dwelltide.llm import (
     bpe, decontaminate, html_text, language_id, licenses, near_duplicates, quality_model, quality_rules,
     substring_dedup, warc,
 )
-from dwelltide.llm.labelled import id_remainder, labelled_sample
+from dwelltide.llm.labelled import id_remainder
 from dwelltide.session import run_folder
 
 
@@ -76,10 +76,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Quality counts and verdict of every document; labelled good documents are the trusted corpus."""
+    """Quality counts and verdict of every document; all labelled good documents are the trusted corpus."""
     docs = read(spark, root, "documents")
-    trusted = labelled_sample(docs, read(spark, root, "labels"), "quality", (1,), rows_per_value=5000)
-    return quality_rules.judge_documents(docs, trusted)
+    good = read(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+    return quality_rules.judge_documents(docs, docs.join(good, "doc_id", "left_semi"))
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dwelltide.llm import bpe, decontaminate, html_text, language_id, licenses, quality_rules, substring_dedup, warc
+from dwelltide.llm import bpe, decontaminate, html_text, language_id, licenses, queries, quality_rules, substring_dedup, warc
 from dwelltide.llm.graph import connected_components
 from dwelltide.llm.near_duplicates import link_documents
 from dwelltide.llm.quality_model import fit_quality, score_quality
@@ -156,6 +156,15 @@ def test_quality_counts_match_brute_force(spark):
         assert r.base_failed == (len(w) < 50 or 2 * len(covered) > len(w)) and r.kept == (not r.base_failed)
 
 
+def test_every_good_document_is_trusted(spark, tmp_path):
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('word', id % 700, ' and word', id % 11) as text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 12 > 0) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    got = queries.document_rules(spark, str(tmp_path))
+    expected = quality_rules.judge_documents(docs, docs.where("doc_id % 12 > 0"))
+    assert {r.doc_id: r.log_ratio for r in got.collect()} == {r.doc_id: r.log_ratio for r in expected.collect()}
+
+
 def test_licence_expressions():
     assert licenses.to_postfix("MIT OR GPL-2.0 AND ISC WITH x */") == ["MIT", "GPL-2.0", "ISC", "x", "with", "and", "or"]
     assert licenses.to_postfix("(MIT OR ISC) AND GPL-2.0") == ["MIT", "ISC", "or", "GPL-2.0", "and"]
