@@ -198,6 +198,25 @@ def test_main_text_is_not_decided_by_an_article_element_alone():
     assert html_text.main_text(f"<article><p>A short note.</p><ul>{links}</ul></article>") == "A short note."
 
 
+@pytest.mark.parametrize("around", ["div class=content-sidebar-wrap", "div class='page has-sidebar'", "form id=aspnet"])
+def test_main_text_inside_a_part_named_like_another(around):
+    long = "This is one of the paragraphs that tell the story of the town and of its people."
+    page = f"""<p>Site</p><{around}><main><h1>Town</h1><p>{long}</p><p>{long}</p></main><div class=sidebar><p>{long}</p></div>
+      </{around.split()[0]}><div class=comments>{f"<p>{long}</p>" * 9}</div><div class=cookie-notice><p>{long}</p></div>"""
+    assert html_text.main_text(page).split("\n") == ["Town", long, long]
+    assert html_text.main_text(page.replace("main>", "div>")).split("\n")[-3:] == ["Town", long, long]
+    assert html_text.main_text(f"<div class=ad><p>{long}</div><article><p>Short.</article>") == "Short."
+
+
+@pytest.mark.parametrize("long", [
+    "Miasto leży nad rzeką, która przez wiele lat była granicą, i dlatego mieszkańcy nie budowali mostów aż do wojny.",
+    "Город стоит на реке, которая много лет была границей, и поэтому жители не строили мостов до самой войны.",
+    "Bærinn stendur við ána sem lengi var landamæri, þess vegna byggðu íbúarnir engar brýr fyrr en eftir stríðið mikla.",
+    "这座城市位于河边，这条河多年来一直是边界，因此居民直到战争结束后才开始修建桥梁，如今桥梁已成为城市的象征。"])
+def test_main_text_in_further_languages(long):
+    assert html_text.main_text(f"<nav><p>x</nav><div><p>{long}</p><p>{long}</p></div><footer>y</footer>") == f"{long}\n{long}"
+
+
 def test_archive_gives_back_every_record(spark):
     html = ["x" * 1000, "x" * 1000, "é" * 600, "x" * 999, "x" * 999, None, "", "a\r\n\r\nb"]
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://h/{i}\r\nX: y", h) for i, h in enumerate(html)],
