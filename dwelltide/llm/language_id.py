@@ -90,9 +90,9 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400, clusters: i
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
-                           for x in (lang, int(1e6 * min(1.0, rows_per_language / n)))])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")])
+    last = F.create_map(*[x for lang, n in sizes.items() for x in (
+        F.lit(lang), F.lit(2**64 * min(rows_per_language, n) // n - 2**63 - 1).cast("long"))])
+    chosen = labelled.where(F.xxhash64("doc_id") <= last[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -129,6 +129,11 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_very_many_texts_is_learned(spark):
+    docs = spark.range(5_000_000).selectExpr("id as doc_id", "'zug haus kraut' as text", "'bb' as lang")
+    assert set(language_id.fit_languages(docs, rows_per_language=4).languages) == {"bb"}
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(2)
     good = [i % 3 > 0 for i in range(150)]
