@@ -23,6 +23,9 @@ from dwelltide.llm.blocks import slices
 UNDETERMINED = "und"
 DIMENSIONS = 8192
 ROWS_AT_ONCE = 256
+#: Distinct n-grams from which on a text must reach the full similarity; the cosine of a
+#: shorter one falls with the root of their number, whatever its language.
+FULL_TEXT = 400
 _LETTER = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
@@ -118,13 +121,15 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400, clusters: i
                          np.zeros((0, DIMENSIONS), np.float32), idf)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: float = 0.1,
+def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: float = 0.3,
                        keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Predict the language of the whole ``text`` of every row.
 
     Returns the columns ``keep``, then ``lang_pred`` (the nearest centroid's
     language), ``score`` (its cosine, 0 to 1) and ``rejected`` (the score is
-    under ``min_similarity``, or there is nothing to compare). A text that is
+    under ``min_similarity``, less for short texts, or there is nothing to compare).
+    Texts of a language without centroids reach about 0.2 in the same script, those
+    of a known one about 0.9. A text that is
     null or has no letter is ``und`` with score 0, as is every text when the
     model has no languages. Equal scores go to the language first in order.
     """
@@ -143,9 +148,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
                 known = counts.any(axis=1) & bool(model.languages)
                 names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
                 score = np.where(known, score, 0.0).astype(float)
+                least = min_similarity * np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / FULL_TEXT))
                 yield pa.RecordBatch.from_arrays(
                     [*(block.column(c) for c in keep), pa.array(names, pa.string()),
-                     pa.array(score), pa.array(~known | (score < min_similarity))],
+                     pa.array(score), pa.array(~known | (score < least))],
                     names=[*keep, "lang_pred", "score", "rejected"])
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)

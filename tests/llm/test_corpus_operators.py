@@ -129,6 +129,15 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_an_unknown_language_in_a_known_script_is_rejected(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("text rlike '[a-zA-Z]'")
+    model = language_id.fit_languages(docs.where("lang != 'fr' and doc_id % 4 != 0"))
+    found = language_id.identify_languages(docs.where("doc_id % 4 = 0 or lang = 'fr'"), model, keep=("lang",))
+    share = {r.unknown: r.share for r in found.groupBy((F.col("lang") == "fr").alias("unknown"))
+             .agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share[True] > 0.9 and share[False] < 0.01
+
+
 def test_a_language_with_very_many_texts_is_learned(spark):
     docs = spark.range(5_000_000).selectExpr("id as doc_id", "'zug haus kraut' as text", "'bb' as lang")
     assert set(language_id.fit_languages(docs, rows_per_language=4).languages) == {"bb"}
