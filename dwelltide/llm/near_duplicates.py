@@ -147,6 +147,9 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     words is one n-gram; a null or wordless text is linked with nothing. Returns
     ``doc_id``, ``n_shingles`` (the set's size) and ``component_id`` (the smallest
     ``doc_id`` of its group), one row per document. A null ``doc_id`` is left alone.
+
+    The result is groups only, not the similar pairs: documents already known to be in
+    one group aren't compared with each other, so links can't be counted from it.
     """
     space = Workspace(docs.sparkSession, "near-duplicates")
     described = _describe(docs, length, percent)  # read twice: prefixes are cheaper to make again than to store
