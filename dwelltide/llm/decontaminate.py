@@ -77,7 +77,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``,
     ``matched_words``, ``item_words``, ``tiles`` and ``coverage``, one row per pair
     with ``coverage`` of at least ``min_coverage``. Null texts and items of fewer
-    than ``min_match`` words match nothing.
+    than ``min_match`` words match nothing. An ``item_id`` may be null or stand for
+    several texts; the text with the highest coverage counts.
 
     A bit table of fixed size, made from all runs of words in the benchmark, keeps
     most documents out of the joins. It only ever lets too much pass.
@@ -97,8 +98,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
 
     item_id = benchmark.schema["item_id"].dataType.simpleString()
     known = benchmark.select("item_id", "text").mapInArrow(
-        items, f"item_id {item_id}, item array<bigint>, seeds array<bigint>")
-    item_seeds = known.select("item_id", F.explode("seeds").alias("seed")).distinct()
+        items, f"item_id {item_id}, item array<bigint>, seeds array<bigint>").withColumn("key", F.xxhash64("item"))
+    item_seeds = known.select("key", F.explode("seeds").alias("seed")).distinct()
     bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     for row in item_seeds.select(F.shiftright(bit, 6).alias("cell"),
@@ -133,9 +134,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     runs = docs.select("doc_id", "text").mapInArrow(
         candidates, f"doc_id {doc_id}, runs array<bigint>, seeds array<bigint>")
     pairs = runs.withColumn("row", F.xxhash64("doc_id", "runs")).select("doc_id", "row", F.explode("seeds").alias("seed")) \
-        .join(item_seeds, "seed").select("doc_id", "row", "item_id").distinct()
+        .join(item_seeds, "seed").select("doc_id", "row", "key").distinct()
     both = runs.select(F.xxhash64("doc_id", "runs").alias("row"), "runs").dropDuplicates(["row"]) \
-        .join(pairs, "row").join(known.select("item_id", "item").dropDuplicates(["item_id"]), "item_id")
+        .join(pairs, "row").join(known.select("key", "item").dropDuplicates(["key"]), "key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,10 +145,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
                                for i, r in zip(batch.column("item"), batch.column("runs"))], np.int64).reshape(-1, 2)
             share = scores[:, 0] / np.maximum(sizes, 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("item_id"), pa.array(scores[:, 0]),
+                [batch.column("doc_id"), batch.column("row"), batch.column("key"), pa.array(scores[:, 0]),
                  pa.array(sizes, pa.int64()), pa.array(scores[:, 1]), pa.array(share)],
-                names=["doc_id", "item_id", "matched_words", "item_words", "tiles", "coverage"]
+                names=["doc_id", "row", "key", "matched_words", "item_words", "tiles", "coverage"]
             ).filter(pa.array(share >= min_coverage))
 
-    return both.select("doc_id", "item_id", "item", "runs").mapInArrow(
-        compare, f"doc_id {doc_id}, item_id {item_id}, matched_words long, item_words long, tiles long, coverage double")
+    found = both.select("doc_id", "row", "key", "item", "runs").mapInArrow(
+        compare, f"doc_id {doc_id}, row long, key long, matched_words long, item_words long, tiles long, coverage double")
+    best = F.max(F.struct("coverage", "matched_words", "item_words", "tiles")).alias("best")
+    return found.join(known.select("key", "item_id").distinct(), "key").groupBy("doc_id", "row", "item_id").agg(best) \
+        .select("doc_id", "item_id", "best.matched_words", "best.item_words", "best.tiles", "best.coverage")

@@ -101,6 +101,14 @@ def test_leaks_are_found_when_reordered(spark):
     assert got == {(0, 7): (18, 1), (1, 7): (18, 2)}
 
 
+def test_leaks_of_items_with_repeated_and_null_ids(spark):
+    texts = [" ".join(f"{x}{i}" for i in range(12)) for x in "abc"]
+    benchmark = spark.createDataFrame([(1, texts[0]), (1, texts[1]), (None, texts[2])], "item_id long, text string")
+    got = decontaminate.find_leaks(documents(spark, [*texts, " ".join(texts[:2])]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in got} == {(0, 1, 1.0), (1, 1, 1.0), (2, None, 1.0), (3, 1, 1.0)}
+    assert len(got) == 4
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
