@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwelltide.llm import (
-    bpe, decontaminate, html_text, language_id, licenses, near_duplicates, quality_model, quality_rules,
-    substring_dedup, warc,
+    bpe, decontaminate, exact_dedup, hard_negatives, html_text, language_id, licenses, near_duplicates,
+    quality_model, quality_rules, substring_dedup, token_alignment, warc,
 )
 from dwelltide.llm.labelled import id_remainder
 from dwelltide.session import run_folder
@@ -21,9 +21,9 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, byte-level BPE by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +96,24 @@ def page_records(spark: SparkSession, root: str) -> DataFrame:
         warc.page_number(warc.header_value(header, "WARC-Record-ID")).alias("page_id"),
         "payload_bytes", "payload_digest", warc.header_value(header, "WARC-Type").alias("record_type"),
         warc.page_number(warc.header_value(header, "WARC-Refers-To")).alias("refers_to"), "verified")
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under two tokenizers, and how usual their links are."""
+    return token_alignment.align_documents(read(spark, root, "documents"), tokenizer_file(),
+                                           tokenizer_file("piece_bpe_32k.model"))
+
+
+def close_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, by inner products of whole 256ths.
+
+    Every seventh row is given the next label, as wrong labels to mine against."""
+    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x.cast("double")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, root, "embeddings").select("vec_id", moved.alias("label"), F.transform("embedding", finite).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with equal texts; the one with the largest id stays."""
+    return exact_dedup.mark_copies(read(spark, root, "documents"), keep="largest")
