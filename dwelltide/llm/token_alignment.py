@@ -15,8 +15,6 @@ import hashlib
 import json
 import os
 import re
-from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -42,6 +40,8 @@ REMEMBERED_CHARS = 4_000_000
 TABLE_PAIRS = 1 << 21
 SEGMENT = 1 << 14
 FAN_IN = 16
+#: The bits of a pair that hold its second token.
+SECOND = 0xFFFFFFFF
 #: Figures kept for each stretch.
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
@@ -53,12 +53,12 @@ class PairCounts:
     def __init__(self, index: KeyIndex, counts: np.ndarray, highest: np.ndarray) -> None:
         self.index, self.counts, self.highest = index, counts, highest
 
-    def look_up(self, pairs: list[int]) -> tuple[int, int]:
-        """Links with their second token's highest count, and the sum of all counts."""
-        keys = np.array(pairs, np.int64)
-        at = self.index.find(keys)
-        keys, counts = keys[at >= 0], self.counts[at[at >= 0]]
-        return int((counts == self.highest[keys & 0xFFFFFFFF]).sum()), int(counts.sum())
+    def look_up(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair: whether its second token is linked with no other more often,
+        and its count. Pairs of other parts give zeros."""
+        at = self.index.find(pairs)
+        counts = np.where(at >= 0, np.append(self.counts, 0)[at], 0)
+        return (counts == self.highest[pairs & SECOND]) & (at >= 0), counts
 
 
 class Aligner:
@@ -73,31 +73,34 @@ class Aligner:
         self.first.no_truncation()
         self.first.no_padding()
         self.first.encode_special_tokens = True
-        symbols = _byte_of_symbol()
-        self.first_bytes = {i: bytes(symbols[c] for c in token)
-                            for token, i in json.loads(spec)["model"]["vocab"].items()}
+        symbols, vocab = _byte_of_symbol(), json.loads(spec)["model"]["vocab"]
+        self.first_bytes = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            self.first_bytes[i] = bytes(symbols[c] for c in token)
         self.second = SentencePieceProcessor(model_proto=model)
-        size = self.second.vocab_size()
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                             for i, p in enumerate(map(self.second.id_to_piece, range(size)))]
+        self.second_bytes = [
+            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
+            for i, p in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, x))) for x in (self.first_bytes, self.second_bytes))
+        # Each token's number as text with what may follow it in the list of groups.
+        self.words = [f"{i}{end}" for size, ends in ((len(self.first_bytes), ",|"), (len(self.second_bytes), ",;\n"))
+                      for end in ends for i in range(size)]
         self.counts: PairCounts | None = None
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.chars = 0
-        self.groups: list[bytes] = []
-        self.pairs: list[list[int]] = []
-        self.figures = array("q")
+        self.groups: list[str] = []
         self.broken: set[str] = set()
+        self.pairs = np.zeros(0, np.int64)
+        self.figures = np.zeros((0, len(FIGURES)), np.int64)
+        self.chars = 0
 
     def cut(self, texts: list[str | None]) -> list[list[str]]:
         """Stretches of each text, all of them known afterwards; none for a text that
         either tokenizer does not give back byte by byte."""
-        if self.chars > REMEMBERED_CHARS:
-            self.forget()
         cut = [STRETCH.findall(" " + t) if t else [] for t in texts]
-        new = sorted({s for stretches in cut for s in stretches}.difference(self.number))
+        new = list(set(chain.from_iterable(cut)).difference(self.number))
         if new:
             self._learn(new)
         if self.broken:
@@ -108,48 +111,77 @@ class Aligner:
         first = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
         # The second tokenizer puts a space before each text by itself.
         second = self.second.encode([s[s[0] == " ":] for s in new], num_threads=1)
-        for stretch, a, b in zip(new, first, second):
-            if stretch == " ":
-                b = [self.second.piece_to_id("▁")]
-            elif stretch[0] != " ":
-                b = b[1:]
-            self._link(stretch, a, b)
-
-    def _link(self, stretch: str, a: list[int], b: list[int]) -> None:
-        raw, a_bytes = stretch.encode(), [self.first_bytes[i] for i in a]
-        b_bytes = [self.second_bytes[i] for i in b]
-        self.number[stretch] = len(self.groups)
-        self.chars += len(stretch) + 40
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            self.broken.add(stretch)
-            a = b = a_bytes = b_bytes = []
-        groups, pairs, done_a, done_b, i, end_a = [], [], 0, 0, 0, 0
-        end_b = 0
-        for j, token in enumerate(b_bytes):
-            end_b += len(token)
-            while end_a < end_b:
-                end_a += len(a_bytes[i])
-                i += 1
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[done_a:i])) + "|" + ",".join(map(str, b[done_b:j + 1])))
-                pairs.append(a[i - 1] << 32 | b[j])
-                done_a, done_b = i, j + 1
-        best, total = self.counts.look_up(pairs) if self.counts else (0, 0)
-        self.groups.append(";".join(groups).encode())
-        self.pairs.append(pairs)
-        self.figures.extend((len(a), len(b), len(groups), len(pairs), best, total))
+        for i, stretch in enumerate(new):
+            if stretch[0] != " ":
+                second[i] = second[i][1:]
+            elif stretch == " ":
+                second[i] = [self.second.piece_to_id("▁")]
+        raw = [s.encode() for s in new]
+        for ids, known in ((first, self.first_bytes), (second, self.second_bytes)):
+            if b"".join(map(known.__getitem__, chain.from_iterable(ids))) != b"".join(raw):
+                self.broken.update(s for s, r, x in zip(new, raw, ids) if b"".join(map(known.__getitem__, x)) != r)
+        if self.broken:
+            first, second = ([[] if s in self.broken else x for s, x in zip(new, ids)] for ids in (first, second))
+        self._link(new, first, second)
+
+    def _link(self, new: list[str], first: list[list[int]], second: list[list[int]]) -> None:
+        n_a, n_b = (np.array(list(map(len, x)), np.int64) for x in (first, second))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((first, n_a), (second, n_b)))
+        a_end, b_end = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        shared = np.zeros(int(a_end[-1]) + 1 if len(a) else 1, np.int8)
+        shared[a_end] += 1
+        shared[b_end] += 1
+        a_last, b_last = np.flatnonzero(shared[a_end] == 2), np.flatnonzero(shared[b_end] == 2)
+        pairs = a[a_last] << 32 | b[b_last]
+        owner = np.repeat(np.arange(len(new)), n_b)[b_last]
+        n_links = np.bincount(owner, minlength=len(new))
+        best, counts = self.counts.look_up(pairs) if self.counts else (pairs, pairs)
+        sums = (np.concatenate([[0], np.cumsum(x)]) for x in (best, counts))
+        ends = np.cumsum(n_links)
+        best, counts = (x[ends] - x[ends - n_links] for x in sums)
+        if self.counts:
+            self.groups += self._texts(a, b, a_last, b_last, n_b)
+        else:
+            self.pairs = np.concatenate([self.pairs, pairs])
+        self.figures = np.concatenate([self.figures, np.stack([n_a, n_b, n_links, n_links, best, counts], axis=1)])
+        self.number.update(zip(new, range(len(self.number), len(self.figures))))
+        self.chars += sum(map(len, new))
+
+    def _texts(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, n_b: np.ndarray) -> list[str]:
+        """The groups of each stretch as text: numbers of the first tokens, then of the second."""
+        words = np.zeros(len(a) + len(b), np.int64)
+        a_follows, b_follows = np.zeros(len(a), np.int64), np.full(len(b), 2 * len(self.first_bytes))
+        a_follows[a_last] = len(self.first_bytes)
+        b_follows[b_last] += len(self.second_bytes)
+        b_follows[np.cumsum(n_b)[n_b > 0] - 1] += len(self.second_bytes)
+        # Tokens of the other kind that stand before each token.
+        a_group = np.searchsorted(a_last, np.arange(len(a)))
+        b_group = np.searchsorted(b_last, np.arange(len(b)))
+        words[np.arange(len(a)) + np.append(0, b_last + 1)[a_group]] = a + a_follows
+        words[np.arange(len(b)) + a_last[b_group] + 1] = b + b_follows
+        texts = iter("".join(map(self.words.__getitem__, words.tolist())).split("\n"))
+        return [next(texts) if n else "" for n in n_b.tolist()]
+
+    def numbers(self, stretches: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.number.__getitem__, stretches), np.int64, len(stretches))
 
     def describe(self, cut: list[list[str]]) -> tuple[np.ndarray, list[str]]:
         """Sums of the figures of each text's stretches, and a digest of its groups."""
-        figures = np.frombuffer(self.figures, np.int64).reshape(-1, len(FIGURES))
         sums, digests = np.zeros((len(cut), len(FIGURES)), np.int64), []
         for row, stretches in enumerate(cut):
-            numbers = list(map(self.number.__getitem__, stretches))
-            sums[row] = figures[numbers].sum(axis=0) if numbers else 0
-            digests.append(hashlib.sha256(b";".join(map(self.groups.__getitem__, numbers))).hexdigest()
-                           if numbers else "")
+            numbers = self.numbers(stretches)
+            sums[row] = self.figures[numbers].sum(axis=0)
+            groups = ";".join(map(self.groups.__getitem__, numbers.tolist()))
+            digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
         return sums, digests
 
+    def linked(self, seen: np.ndarray) -> pa.RecordBatch:
+        """``pair`` and ``n`` of all stretches, each of which was seen so often."""
+        keys, at = np.unique(self.pairs, return_inverse=True)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, at, np.repeat(seen, self.figures[:, FIGURES.index("n_links")]))
+        return pa.RecordBatch.from_arrays([pa.array(keys[total > 0]), pa.array(total[total > 0])], names=["pair", "n"])
+
 
 @lru_cache(maxsize=1)
 def _aligner(spec: str, model: bytes) -> Aligner:
@@ -157,20 +189,24 @@ def _aligner(spec: str, model: bytes) -> Aligner:
 
 
 def _linked_pairs(docs: DataFrame, files) -> DataFrame:
-    """``pair`` and ``n``: each task's distinct pairs and how often it linked them."""
+    """``pair`` and ``n``: pairs that each task linked and how often."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, total = _aligner(*files.value), Counter()
+        aligner = _aligner(*files.value)
         aligner.counts = None
         aligner.forget()
+        seen = np.zeros(0, np.int64)
         for batch in batches:
             for block in slices(batch):
-                stretches = Counter(chain.from_iterable(aligner.cut(block.column("text").to_pylist())))
-                for stretch, n in stretches.items():
-                    for pair in aligner.pairs[aligner.number[stretch]]:
-                        total[pair] += n
+                stretches = list(chain.from_iterable(aligner.cut(block.column("text").to_pylist())))
+                more = np.bincount(aligner.numbers(stretches), minlength=len(aligner.number))
+                more[:len(seen)] += seen
+                seen = more
+                if aligner.chars > REMEMBERED_CHARS:
+                    yield aligner.linked(seen)
+                    aligner.forget()
+                    seen = seen[:0]
+        yield aligner.linked(seen)
         aligner.forget()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(total.keys(), pa.int64()), pa.array(total.values(), pa.int64())], names=["pair", "n"])
 
     return docs.select("text").mapInArrow(count, "pair long, n long")
 
@@ -243,7 +279,7 @@ def align_documents(docs: DataFrame, first_path: str, second_path: str,
         inside = F.pmod(F.xxhash64("pair"), F.lit(n_tables)) == part
         index = KeyIndex(np.asarray(distinct.where(inside).toArrow().column("pair")))
         counts = _counts(seen.where(inside), index, space)
-        np.maximum.at(highest, index.keys & 0xFFFFFFFF, counts)
+        np.maximum.at(highest, index.keys & SECOND, counts)
         tables.append(spark.sparkContext.broadcast((index, counts)))
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
@@ -262,6 +298,8 @@ def align_documents(docs: DataFrame, first_path: str, second_path: str,
                     yield pa.RecordBatch.from_arrays(
                         [block.column("doc_id"), block.column("text"), *map(pa.array, sums.T), pa.array(digests, pa.string())],
                         names=["doc_id", "text", *FIGURES, "groups_sha256"])
+                    if aligner.chars > REMEMBERED_CHARS:
+                        aligner.forget()
             aligner.forget()
 
         out = out.mapInArrow(describe, f"doc_id {doc_id}, text string, {figures}, groups_sha256 string")
