@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltide.llm.blocks import slices
-from dwelltide.llm.bpe import _byte_of_symbol
+from dwelltide.llm.bpe import PIECES, UNUSUAL, _byte_of_symbol
 from dwelltide.llm.perfect_hash import KeyIndex
 from dwelltide.llm.tables import Workspace
 
@@ -34,8 +34,8 @@ from dwelltide.llm.tables import Workspace
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BLANK_INSIDE = _BLANK.replace(r"\t-\r ", r"\t\x0b-\r")
 STRETCH = re.compile(f"[ \n][{_BLANK}]*+(?:[^{_BLANK}]++(?:[{_BLANK_INSIDE}][{_BLANK}]*+)?+)*+")
-#: A task forgets its stretches when they hold this number of characters.
-REMEMBERED_CHARS = 4_000_000
+#: A worker forgets its stretches when they hold this number of characters.
+REMEMBERED_CHARS = 5_000_000
 #: Pairs that one hash and one broadcast hold, about 20 bytes each.
 TABLE_PAIRS = 1 << 21
 SEGMENT = 1 << 14
@@ -67,16 +67,23 @@ class Aligner:
     def __init__(self, spec: str, model: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_str(spec)
         self.first.no_truncation()
         self.first.no_padding()
         self.first.encode_special_tokens = True
-        symbols, vocab = _byte_of_symbol(), json.loads(spec)["model"]["vocab"]
+        symbols, model_spec = _byte_of_symbol(), json.loads(spec)["model"]
+        vocab = model_spec["vocab"]
         self.first_bytes = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             self.first_bytes[i] = bytes(symbols[c] for c in token)
+        merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in model_spec["merges"]]
+        # Numbers in the order of the merges are ranks.
+        self.ranked = Encoding("first", pat_str=PIECES.pattern, special_tokens={},
+                               mergeable_ranks={b: i for i, b in enumerate(self.first_bytes) if b}) \
+            if merged == list(range(256, 256 + len(merged))) else None
         self.second = SentencePieceProcessor(model_proto=model)
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
@@ -85,9 +92,15 @@ class Aligner:
         # Each token's number as text with what may follow it in the list of groups.
         self.words = [f"{i}{end}" for size, ends in ((len(self.first_bytes), ",|"), (len(self.second_bytes), ",;\n"))
                       for end in ends for i in range(size)]
-        self.counts: PairCounts | None = None
+        self.table = self.counts = None
         self.forget()
 
+    def use(self, table: tuple[KeyIndex, np.ndarray] | None, highest: np.ndarray | None = None) -> None:
+        """Look up pairs in ``table`` from now on. Stretches known from a task before stay."""
+        if table is not self.table:
+            self.table, self.counts = table, table and PairCounts(*table, highest)
+            self.forget()
+
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
@@ -96,19 +109,26 @@ class Aligner:
         self.figures = np.zeros((0, len(FIGURES)), np.int64)
         self.chars = 0
 
-    def cut(self, texts: list[str | None]) -> list[list[str]]:
-        """Stretches of each text, all of them known afterwards; none for a text that
-        either tokenizer does not give back byte by byte."""
+    def cut(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all stretches of the texts, all of them known afterwards, and where
+        each text's end. A text that either tokenizer doesn't give back has none."""
         cut = [STRETCH.findall(" " + t) if t else [] for t in texts]
-        new = list(set(chain.from_iterable(cut)).difference(self.number))
+        coded = pa.array(list(chain.from_iterable(cut)), pa.string()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [s for s in distinct if s not in self.number]
         if new:
             self._learn(new)
+        numbers = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[np.asarray(coded.indices)]
+        sizes = np.array(list(map(len, cut)), np.int64)
         if self.broken:
-            cut = [s if self.broken.isdisjoint(s) else [] for s in cut]
-        return cut
+            lost = np.isin(numbers, [self.number[s] for s in self.broken])
+            text = np.repeat(np.arange(len(cut)), sizes)
+            whole = np.bincount(text[lost], minlength=len(cut)) == 0
+            numbers, sizes = numbers[whole[text]], sizes * whole
+        return numbers, np.cumsum(sizes)
 
     def _learn(self, new: list[str]) -> None:
-        first = [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
+        first = self._encode_first(new)
         # The second tokenizer puts a space before each text by itself.
         second = self.second.encode([s[s[0] == " ":] for s in new], num_threads=1)
         for i, stretch in enumerate(new):
@@ -124,6 +144,15 @@ class Aligner:
             first, second = ([[] if s in self.broken else x for s, x in zip(new, ids)] for ids in (first, second))
         self._link(new, first, second)
 
+    def _encode_first(self, new: list[str]) -> list[list[int]]:
+        """The first tokenizer's numbers; by a faster library where both surely agree."""
+        if not self.ranked:
+            return [e.ids for e in self.first.encode_batch_fast(new, add_special_tokens=False)]
+        found = [None if UNUSUAL.search(s) else self.ranked.encode_ordinary(s) for s in new]
+        rest = [s for s, ids in zip(new, found) if ids is None]
+        others = (e.ids for e in self.first.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(others) if ids is None else ids for ids in found]
+
     def _link(self, new: list[str], first: list[list[int]], second: list[list[int]]) -> None:
         n_a, n_b = (np.array(list(map(len, x)), np.int64) for x in (first, second))
         a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((first, n_a), (second, n_b)))
@@ -162,17 +191,14 @@ class Aligner:
         texts = iter("".join(map(self.words.__getitem__, words.tolist())).split("\n"))
         return [next(texts) if n else "" for n in n_b.tolist()]
 
-    def numbers(self, stretches: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.number.__getitem__, stretches), np.int64, len(stretches))
-
-    def describe(self, cut: list[list[str]]) -> tuple[np.ndarray, list[str]]:
+    def describe(self, numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[str]]:
         """Sums of the figures of each text's stretches, and a digest of its groups."""
-        sums, digests = np.zeros((len(cut), len(FIGURES)), np.int64), []
-        for row, stretches in enumerate(cut):
-            numbers = self.numbers(stretches)
-            sums[row] = self.figures[numbers].sum(axis=0)
-            groups = ";".join(map(self.groups.__getitem__, numbers.tolist()))
+        sums, digests, start, flat = np.zeros((len(ends), len(FIGURES)), np.int64), [], 0, numbers.tolist()
+        for row, end in enumerate(ends.tolist()):
+            sums[row] = self.figures[numbers[start:end]].sum(axis=0)
+            groups = ";".join(map(self.groups.__getitem__, flat[start:end]))
             digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
+            start = end
         return sums, digests
 
     def linked(self, seen: np.ndarray) -> pa.RecordBatch:
@@ -192,21 +218,19 @@ def _linked_pairs(docs: DataFrame, files) -> DataFrame:
     """``pair`` and ``n``: pairs that each task linked and how often."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
-        aligner.counts = None
-        aligner.forget()
+        aligner.use(None)
         seen = np.zeros(0, np.int64)
         for batch in batches:
             for block in slices(batch):
-                stretches = list(chain.from_iterable(aligner.cut(block.column("text").to_pylist())))
-                more = np.bincount(aligner.numbers(stretches), minlength=len(aligner.number))
+                numbers, _ = aligner.cut(block.column("text").to_pylist())
+                more = np.bincount(numbers, minlength=len(aligner.number))
                 more[:len(seen)] += seen
                 seen = more
                 if aligner.chars > REMEMBERED_CHARS:
                     yield aligner.linked(seen)
                     aligner.forget()
                     seen = seen[:0]
-        yield aligner.linked(seen)
-        aligner.forget()
+        yield aligner.linked(np.pad(seen, (0, len(aligner.number) - len(seen))))
 
     return docs.select("text").mapInArrow(count, "pair long, n long")
 
@@ -288,11 +312,10 @@ def align_documents(docs: DataFrame, first_path: str, second_path: str,
     for table in tables:
         def describe(batches: Iterator[pa.RecordBatch], table=table) -> Iterator[pa.RecordBatch]:
             aligner = _aligner(*files.value)
-            aligner.counts = PairCounts(*table.value, highest)
-            aligner.forget()
+            aligner.use(table.value, highest)
             for batch in batches:
                 for block in slices(batch):
-                    sums, digests = aligner.describe(aligner.cut(block.column("text").to_pylist()))
+                    sums, digests = aligner.describe(*aligner.cut(block.column("text").to_pylist()))
                     for name in ("n_best", "count_sum"):
                         sums[:, FIGURES.index(name)] += np.asarray(block.column(name))
                     yield pa.RecordBatch.from_arrays(
@@ -300,7 +323,6 @@ def align_documents(docs: DataFrame, first_path: str, second_path: str,
                         names=["doc_id", "text", *FIGURES, "groups_sha256"])
                     if aligner.chars > REMEMBERED_CHARS:
                         aligner.forget()
-            aligner.forget()
 
         out = out.mapInArrow(describe, f"doc_id {doc_id}, text string, {figures}, groups_sha256 string")
     return out.drop("text")
