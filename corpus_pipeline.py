@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, root)`` and returns the documents that go on, with the
 columns of ``documents``; the last returns their tokens. Between stages the documents
-are written and read again, so a stage can fail and restart by itself.
+are written and read again, so what an executor loses costs the stage at hand only.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from dwelltide.llm.tables import Workspace
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language."""
-    found = identify_languages(docs, fit_languages(docs), keep=tuple(docs.columns))
-    return found.where("not rejected").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return identify_languages(rows, fit_languages(docs), keep=("row",)).where("not rejected").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,9 +33,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that stand in several places out of the texts."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeats(docs, keep=others)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", others), keep=("row",))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

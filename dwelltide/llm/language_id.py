@@ -130,8 +130,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
     under ``min_similarity``, less for short texts, or there is nothing to compare).
     Texts of a language without centroids reach about 0.2 in the same script, those
     of a known one about 0.9. A text that is
-    null or has no letter is ``und`` with score 0, as is every text when the
-    model has no languages. Equal scores go to the language first in order.
+    null or has no letter is ``und`` with score 0. So is every text when the model
+    has no languages, but then those with letters are not rejected. Equal scores go
+    to the language first in order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -150,8 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: fl
                 score = np.where(known, score, 0.0).astype(float)
                 least = min_similarity * np.sqrt(np.minimum(1, (counts > 0).sum(axis=1) / FULL_TEXT))
                 yield pa.RecordBatch.from_arrays(
-                    [*(block.column(c) for c in keep), pa.array(names, pa.string()),
-                     pa.array(score), pa.array(~known | (score < least))],
+                    [*(block.column(c) for c in keep), pa.array(names, pa.string()), pa.array(score),
+                     pa.array(~counts.any(axis=1) | (known & (score < least)))],
                     names=[*keep, "lang_pred", "score", "rejected"])
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)

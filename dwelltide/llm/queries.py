@@ -12,7 +12,7 @@ from dwelltide.llm import (
     bpe, decontaminate, exact_dedup, hard_negatives, html_text, language_id, licenses, near_duplicates,
     quality_model, quality_rules, substring_dedup, token_alignment, warc,
 )
-from dwelltide.llm.labelled import id_remainder
+from dwelltide.llm.labelled import documents_with, id_remainder
 from dwelltide.session import run_folder
 
 
@@ -79,7 +79,7 @@ def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict of every document; all labelled good documents are the trusted corpus."""
     docs = read(spark, root, "documents")
     good = read(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-    return quality_rules.judge_documents(docs, docs.join(good, "doc_id", "left_semi"))
+    return quality_rules.judge_documents(docs, documents_with(docs, good))
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

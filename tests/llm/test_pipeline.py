@@ -24,3 +24,28 @@ def test_each_stage_decides(spark):
     assert [sorted(k) for k in kept] == [[0, 1, 2, 3, 5], [0, 2, 3, 5], [0, 2, 3, 5], [0, 2, 3]]
     assert kept[2][2].split() == long[1].split() and kept[2][3].split() == long[3].split()
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == {0, 2, 3}
+
+
+def test_unlabelled_documents_and_columns_of_any_name_go_on(spark):
+    long = [" ".join(f"{c}word{i}" for i in range(60)) for c in "abc"]
+    rows = [(i, t, None, 0.5, [i], "x", 7) for i, t in enumerate([long[0] + " " + long[1], long[1] + " " + long[2], "12", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, spans array<int>, "
+                                       "rejected string, n_words int")
+    for limit in (10, 0):
+        kept = docs.limit(limit)
+        for name, stage in corpus_pipeline.STAGES[:3]:
+            kept = stage(spark, kept, "")
+            assert kept.columns == docs.columns, name
+        found = {r.doc_id: r for r in kept.collect()}
+        assert sorted(found) == ([0, 1] if limit else [])
+        if limit:
+            assert found[0].text.split() == long[0].split() and found[1].spans == [1] and found[0].rejected == "x"
+
+
+def test_documents_with_listed_ids(spark):
+    from dwelltide.llm.labelled import documents_with
+
+    docs = spark.range(5000).selectExpr("if(id = 0, null, id) as doc_id", "'t' as text")
+    listed = spark.range(7000).where("id % 3 = 0").selectExpr("id as doc_id")
+    assert sorted(r.doc_id for r in documents_with(docs, listed).collect()) == list(range(3, 5000, 3))
+    assert documents_with(docs, listed.limit(0)).count() == 0
