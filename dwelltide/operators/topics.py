@@ -9,17 +9,15 @@ groups instead of one huge array, and each device vector holds at most
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwelltide.functions.vectors import all_finite, argmax_position
-from dwelltide.session import checkpoint_root
+from dwelltide.session import checkpoint_root, run_folder
 
 VOCAB_SIZE = 262_144
 K = 10
@@ -51,58 +49,45 @@ def stored_totals(term_totals: DataFrame) -> DataFrame:
     return term_totals.checkpoint(eager=True)
 
 
-def vocabulary(term_totals: DataFrame, size: int = VOCAB_SIZE) -> list[str]:
-    """Terms by total occurrences desc, then term; at most ``size`` (a bounded list)."""
-    ranked = (term_totals.groupBy("term").agg(F.sum("count").alias("total"))
-              .orderBy(F.col("total").desc(), F.col("term").asc()).limit(size))
-    return [r["term"] for r in ranked.collect()]
+def vocabulary(term_totals: DataFrame, size: int = VOCAB_SIZE) -> DataFrame:
+    """``term, term_index``: terms by total occurrences desc, then term; at most ``size``."""
+    order = [F.col("total").desc(), F.col("term").asc()]
+    ranked = term_totals.groupBy("term").agg(F.sum("count").alias("total")).orderBy(*order).limit(size)
+    checkpoint_root(term_totals.sparkSession)
+    # One task numbers the rows that the limit left.
+    return ranked.select("term", (F.row_number().over(Window.orderBy(*order)) - 1).alias("term_index")) \
+        .checkpoint(eager=True)
 
 
-def indexed_counts(term_totals: DataFrame, vocab: list[str]) -> DataFrame:
+def indexed_counts(term_totals: DataFrame, vocab: DataFrame) -> DataFrame:
     """``device_id, term, term_index, count`` for vocabulary terms."""
-    spark = term_totals.sparkSession
-    index = spark.createDataFrame([(t, i) for i, t in enumerate(vocab)],
-                                  "term string, term_index int")
-    return term_totals.join(index, "term")
-
-
-@F.udf(returnType=VectorUDT())
-def _sparse(size, indices, values):
-    pairs = sorted(zip(indices, values))
-    return SparseVector(size, [p[0] for p in pairs], [float(p[1]) for p in pairs])
-
-
-# The vector-building UDF travels by value, so workers need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return term_totals.join(vocab, "term")
 
 
 def count_vectors(indexed: DataFrame, vocab_size: int, devices: DataFrame | None = None,
-                  partitions: int | None = None, rows_per_partition: int = 5000) -> DataFrame:
-    """``device_id, features`` sparse count vectors, in a fixed, checkpointed layout.
-
-    ``devices`` adds all-zero vectors for devices with empty documents. The
-    layout (hash partitions sorted by id) is fixed so that a seeded fit repeats
-    exactly, and the checkpoint keeps the model's iterations from re-running
-    the whole input plan. The number of partitions follows the number of
-    devices (``rows_per_partition`` each, at most the cluster's parallelism),
-    so that each model iteration schedules only useful tasks.
+                  rows_per_partition: int = 5000) -> DataFrame:
+    """``device_id, features`` sparse count vectors, in a fixed, stored layout.
+
+    ``devices`` adds all-zero vectors for devices with empty documents. The layout
+    (hash partitions of about ``rows_per_partition`` devices, sorted by id) depends on
+    the devices alone, so that a seeded fit repeats exactly on any cluster. Vectors are
+    written as their columns and read back as vectors, without Python.
     """
-    grouped = (indexed.groupBy("device_id")
-               .agg(F.collect_list("term_index").alias("i"), F.collect_list("count").alias("v")))
+    entry = F.array_sort(F.collect_list(F.struct("term_index", F.col("count").cast("double").alias("n"))))
+    grouped = indexed.groupBy("device_id").agg(entry.alias("e"))
     if devices is not None:
         grouped = devices.select("device_id").join(grouped, "device_id", "left")
-    empty_i = F.array().cast("array<int>")
-    empty_v = F.array().cast("array<bigint>")
-    vectors = grouped.select("device_id", _sparse(F.lit(vocab_size), F.coalesce("i", empty_i),
-                                                  F.coalesce("v", empty_v)).alias("features"))
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(vocab_size).alias("size"),
+                     F.coalesce(F.col("e.term_index"), F.array().cast("array<int>")).alias("indices"),
+                     F.coalesce(F.col("e.n"), F.array().cast("array<double>")).alias("values"))
     spark = indexed.sparkSession
-    checkpoint_root(spark)
-    staged = vectors.checkpoint(eager=True)
-    if partitions is None:
-        rows = staged.count()
-        partitions = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition)))
-    return (staged.repartition(partitions, "device_id").sortWithinPartitions("device_id")
-            .checkpoint(eager=True))
+    out = run_folder(spark, "count_vectors")
+    grouped.select("device_id", parts.alias("features")).write.parquet(f"{out}/columns")
+    stored = spark.read.parquet(f"{out}/columns")
+    partitions = max(1, -(-stored.count() // rows_per_partition))
+    stored.repartition(partitions, "device_id").sortWithinPartitions("device_id").write.parquet(f"{out}/vectors")
+    schema = T.StructType([stored.schema["device_id"], T.StructField("features", VectorUDT())])
+    return spark.read.schema(schema).parquet(f"{out}/vectors")
 
 
 def fit_lda(vectors: DataFrame, k: int = K, **params) -> LDAModel:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.ml.clustering import LDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +140,8 @@ class TrainResult:
     mapping: DataFrame        # new_cluster, aligned_cluster, overlap_pct
     assignments: DataFrame    # device_id, cluster, updated_at, stamped
     cells: DataFrame          # article_id, cluster, dwell_sum, view_count, score
-    vocabulary: list
+    vocabulary: DataFrame     # term, term_index
+    model: LDAModel
 
 
 def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> TrainResult:
@@ -171,7 +173,7 @@ def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> Trai
     totals = topics.stored_totals(topics.device_term_totals(engaged_enc, feats_enc))
     vocab = topics.vocabulary(totals)
     devices = engaged_enc.select("device_id").distinct()
-    vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), max(len(vocab), 1), devices)
+    vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), max(vocab.count(), 1), devices)
     model = topics.fit_lda(vectors, config.k, **config.lda)
     weights = topics.topic_weights(model, vectors)
     if config.dense_ids:
@@ -193,7 +195,7 @@ def train(inputs: Inputs, out: str, config: TrainConfig = TrainConfig()) -> Trai
         write_snapshot(state.replace_by_key(inputs.device_vectors, new_vectors, "id"),
                        f"{out}/device_vectors")
     cells = publish_scores(engaged, aligned, inputs.dwell_state, inputs.score_state, out)
-    return TrainResult(weights, labels, mapping, assignments, cells, vocab)
+    return TrainResult(weights, labels, mapping, assignments, cells, vocab, model)
 
 
 def article_cluster_stats(engaged: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -264,7 +266,7 @@ def _fitted(spark: SparkSession, root: str):
     engaged = engaged.checkpoint(eager=True)
     totals = topics.stored_totals(topics.device_term_totals(engaged, feats))
     vocab = topics.vocabulary(totals)
-    vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), max(len(vocab), 1),
+    vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), max(vocab.count(), 1),
                                    engaged.select("device_id").distinct())
     return topics.fit_lda(vectors, topics.K), vectors, vocab
 
@@ -272,11 +274,12 @@ def _fitted(spark: SparkSession, root: str):
 def topic_model_fit(spark: SparkSession, root: str, top_terms: int = 10) -> DataFrame:
     """Fit the 10-topic online LDA; one row per topic with its top terms and weights."""
     model, _, vocab = _fitted(spark, root)
-    desc = model.describeTopics(top_terms)
-    terms = F.array(*[F.lit(t) for t in vocab]) if vocab else F.array().cast("array<string>")
-    return desc.select(F.col("topic").cast("int"),
-                       F.transform("termIndices", lambda i: F.element_at(terms, i + 1)).alias("terms"),
-                       F.col("termWeights").alias("weights"))
+    top = model.describeTopics(top_terms).select(
+        F.col("topic").cast("int"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "entry"))
+    named = top.join(vocab, F.col("entry.termIndices") == F.col("term_index"), "left")
+    entries = F.array_sort(F.collect_list(F.struct("at", "term", F.col("entry.termWeights").alias("weight"))))
+    return named.groupBy("topic").agg(entries.alias("e")) \
+        .select("topic", F.col("e.term").alias("terms"), F.col("e.weight").alias("weights"))
 
 
 def device_topic_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta, timezone
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dwelltide.sources.schemas import COHORT_DEVICES, RAW_LINE_SCHEMA, SCHEMAS, VIEW_HISTORY
@@ -38,6 +39,22 @@ def raw_hour_paths(root: str, day: date, hours: Iterable[int] | None = None) ->
     return [f"{base}/{h:02d}" for h in hours]
 
 
+def read_hour_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Client JSON lines of all folders ``yyyy/MM/dd/HH`` under ``root``, with their folder.
+
+    Columns: ``hour_start`` (of the folder, UTC), ``path``, ``batch``, and ``broken``, the
+    text of a line that is no whole JSON object. However much of a broken line is
+    readable, its ``batch`` is null.
+    """
+    lines = spark.read.text(f"{root.rstrip('/')}/*/*/*/*").select("value", F.col("_metadata.file_path").alias("path"))
+    schema = T.StructType([*RAW_LINE_SCHEMA.fields, T.StructField("broken", T.StringType())])
+    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
+    part = lambda i: F.regexp_extract("path", r"/(\d{4})/(\d\d)/(\d\d)/(\d\d)/[^/]+$", i).cast("int")
+    hour = F.make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0), F.lit("UTC"))
+    return lines.select("path", hour.alias("hour_start"), parsed.alias("line")).select(
+        "hour_start", "path", F.when(F.col("line.broken").isNull(), F.col("line.batch")).alias("batch"), "line.broken")
+
+
 def read_cohort(spark: SparkSession, path: str) -> DataFrame:
     """Device ids of a training cohort from CSV with a header, or from Parquet."""
     if path.endswith(".csv"):

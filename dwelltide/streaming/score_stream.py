@@ -174,18 +174,18 @@ class ScoreStreamSink:
 
 
 def run_score_stream(spark: SparkSession, source: str, work: str, assignments: DataFrame,
-                     dwell_state: DataFrame, score_state: DataFrame, glob: str | None = None,
+                     dwell_state: DataFrame, score_state: DataFrame,
                      files_per_trigger: int = 1, k: int = scoring.K,
                      lateness_hours: int = 4) -> ScoreStreamSink:
-    """Run the stream over everything available at ``source`` and return its sink.
+    """Run the stream over everything available at ``source``, a file or folder of
+    Parquet lines, and return its sink.
 
     ``work`` holds the checkpoint and the versioned state; running again with
     the same ``work`` resumes where the last run stopped.
     """
     reader = spark.readStream.schema(VIEW_BATCHES).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    lines = reader.parquet(source)
+    # A plain path must be a folder for Spark's file stream; a pattern may also be one file.
+    lines = reader.parquet(source if set(source) & set("*?[{") else f"{source[:-1]}[{source[-1]}]")
     sink = ScoreStreamSink(spark, StreamPaths(f"{work}/state"), assignments, dwell_state,
                            score_state, k, lateness_hours)
     query = (lines.writeStream.foreachBatch(sink)

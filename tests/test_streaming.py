@@ -49,3 +49,13 @@ def test_on_time_lines_count_in_any_file_order(spark, duck, sf_dir):
     sink = run_score_stream(spark, f"{source}/*", work, read_table(spark, sf_dir, "device_clusters"),
                             read_table(spark, sf_dir, "dwell_state"), read_table(spark, sf_dir, "score_state"))
     assert_same_rows(sink.result(), duck, score.SCORE_STREAM_SQL)
+
+
+def test_lines_in_a_file_or_a_folder(spark, small_dir):
+    """Spark writes a table as a folder, other tools as one file."""
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    for name in ("view_batches", "device_clusters", "dwell_state", "score_state"):
+        read_table(spark, small_dir, name).repartition(2).write.parquet(f"{root}/{name}.parquet")
+    folder, file = (sorted(map(str, score.score_stream(spark, r).select("article_id", "cluster", "view_count").collect()))
+                    for r in (root, small_dir))
+    assert folder == file and len(folder) > 100

@@ -26,7 +26,7 @@ def test_planted_topics_are_recovered(spark):
     views = spark.createDataFrame(rows, "device_id string, article_id string")
     totals = topics.device_term_totals(views, feats)
     vocab = topics.vocabulary(totals)
-    vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), len(vocab))
+    vectors = topics.count_vectors(topics.indexed_counts(totals, vocab), vocab.count())
     # Online LDA can settle in a local optimum that merges two themes (seed 1 does
     # here); the fit is seeded, so a seed that reaches the planted optimum is pinned.
     model = topics.fit_lda(vectors, k=3, subsamplingRate=1.0, maxIter=60, learningOffset=1.0, seed=3)
