@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,7 +177,9 @@ class ScoreStreamSink:
 def run_score_stream(spark: SparkSession, source: str, work: str, assignments: DataFrame,
                      dwell_state: DataFrame, score_state: DataFrame,
                      files_per_trigger: int = 1, k: int = scoring.K,
-                     lateness_hours: int = 4) -> ScoreStreamSink:
+                     lateness_hours: int = 4,
+                     handler: Callable[[ScoreStreamSink], Callable[[DataFrame, int], None]] | None = None,
+                     ) -> ScoreStreamSink:
     """Run the stream over everything available at ``source``, a file or folder of
     Parquet lines, and return its sink.
 
@@ -188,7 +191,7 @@ def run_score_stream(spark: SparkSession, source: str, work: str, assignments: D
     lines = reader.parquet(source if set(source) & set("*?[{") else f"{source[:-1]}[{source[-1]}]")
     sink = ScoreStreamSink(spark, StreamPaths(f"{work}/state"), assignments, dwell_state,
                            score_state, k, lateness_hours)
-    query = (lines.writeStream.foreachBatch(sink)
+    query = (lines.writeStream.foreachBatch(handler(sink) if handler else sink)
              .option("checkpointLocation", os.path.join(work, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
