@@ -21,8 +21,10 @@ from dwelltide.sources.versions import VersionedTables
 LAST_HOURS = 3
 
 
-def state_tables(spark: SparkSession, root: str, parts: int = 64) -> VersionedTables:
-    """The reader and article state that training and scoring share, under ``root``."""
+def state_tables(spark: SparkSession, root: str, parts: int = 16) -> VersionedTables:
+    """The reader and article state that training and scoring share, under ``root``.
+
+    ``parts`` files of a table are rewritten at a time; take more for larger tables."""
     return VersionedTables(
         spark, root, {"device_clusters": "device_id", "device_vectors": "id", "dwell_state": "article_id",
                       "score_state": "article_id"},
