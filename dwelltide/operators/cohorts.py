@@ -1,8 +1,8 @@
-"""Cohorts: reading, hash slices, random samples, top-ups and dense id tables."""
+"""Cohorts: reading, hash slices, random samples, top-ups, dense id tables and places in groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwelltide.functions.hashing import hash_bucket, java_string_hash
@@ -84,3 +84,23 @@ def dense_index(keys: DataFrame, key: str = "key", partitions: int | None = None
     return ranged.select(
         key, (F.element_at(offset_map, F.col("pid")) + (F.col("mid") - first_mid) + 1)
         .cast("bigint").alias("idx"))
+
+
+def places_in_groups(rows: DataFrame, group: str, order: list[Column], name: str = "place",
+                     partitions: int | None = None) -> DataFrame:
+    """Number the rows of each ``group`` 1..n by ``order``, with no task per group.
+
+    Rows are range-partitioned by group and order, so a large group is spread over many
+    tasks. A row's place is its position among its group's rows in the partition, plus
+    the group's rows in earlier partitions. ``order`` must leave no ties.
+    """
+    spark = rows.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ranged = rows.repartitionByRange(n_parts, F.col(group), *order).sortWithinPartitions(F.col(group), *order) \
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")).checkpoint(eager=True)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(group, "_part").agg(F.count("*").alias("n"), F.min("_at").alias("_first")) \
+        .select(group, "_part", "_first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    return ranged.join(starts, [group, "_part"]).select(
+        *rows.columns, (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 from functools import reduce
 
@@ -14,31 +15,47 @@ from dwelltide.session import run_folder
 from dwelltide.sources.tables import write_snapshot
 
 FIRST, DAYS = date(2026, 11, 11), 5
+VIEWS = "run_date date, device_id string, article_id string, dwell double"
 
 
-def backfill_training_views(inputs: Inputs, dates: list[date], out: str,
-                            built: dict[date, DataFrame] | None = None) -> dict[date, DataFrame]:
-    """Write ``device_id, article_id, dwell`` of each run date to its own folder under ``out``.
+def newest_builds(spark: SparkSession, root: str) -> dict[date, str]:
+    """The last finished build of each run date under ``root``, as its folder."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/views/*/build=*/_SUCCESS")
+    marks = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(m.getPath().getParent().toString() for m in marks)
+    return {date.fromisoformat(folder.split("/")[-2]): folder for folder in folders}
 
-    A reader's article found in both history and the day's raw lines is one row with the
-    longer dwell. ``built`` holds dates written before: those in ``dates`` are replaced in
-    the result, the others stay as they are.
+
+def backfill_training_views(inputs: Inputs, dates: list[date], root: str) -> None:
+    """Build the training views of each run date into the table of views under ``root``.
+
+    Each date has its own folder with numbered builds, of which the last finished one
+    counts. Building a date again replaces that date alone, and a build that fails
+    leaves the one before in place. A reader's article found in both history and the
+    day's raw lines is one row with the longer dwell.
     """
-    result = dict(built or {})
+    spark = inputs.history.sparkSession
     for today in dates:
+        last = newest_builds(spark, root).get(today, "build=0-").rsplit("build=", 1)[1].split("-")[0]
+        build = f"{today}/build={int(last) + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = write_snapshot(ingest(inputs, today).groupBy("device_id", "article_id").agg(F.max("dwell").alias("dwell")),
-                              f"{out}/ingest-{today}")
+                              f"{root}/ingest/{build}")
         engaged = engaged_rows(rows, reuse_input=False).select("device_id", "article_id", "dwell")
-        result[today] = write_snapshot(in_cohort(engaged, inputs.cohort), f"{out}/views-{today}")
-    return result
+        write_snapshot(in_cohort(engaged, inputs.cohort), f"{root}/views/{build}")
+
+
+def training_views(spark: SparkSession, root: str) -> DataFrame:
+    """All run dates built under ``root``: ``run_date, device_id, article_id, dwell``."""
+    days = [spark.read.parquet(folder).select(F.lit(day).alias("run_date"), "device_id", "article_id", "dwell")
+            for day, folder in newest_builds(spark, root).items()]
+    return reduce(DataFrame.union, days) if days else spark.createDataFrame([], VIEWS)
 
 
 def training_set_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Engaged training views of five run dates, with the date they were built for."""
-    built = backfill_training_views(load_inputs(spark, root), [FIRST + timedelta(days=i) for i in range(DAYS)],
-                                    run_folder(spark, "training_set_backfill"))
-    return reduce(DataFrame.union, [views.select(F.lit(day).alias("run_date"), "device_id", "article_id", "dwell")
-                                    for day, views in built.items()])
+    out = run_folder(spark, "training_set_backfill")
+    backfill_training_views(load_inputs(spark, root), [FIRST + timedelta(days=i) for i in range(DAYS)], out)
+    return training_views(spark, out)
 
 
 TRAINING_SET_BACKFILL_SQL = "WITH " + _q.raw_views_cte() + f""",

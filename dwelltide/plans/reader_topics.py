@@ -1,4 +1,4 @@
-"""Jobs on the topic model beyond training: readers it never saw, and the number of topics."""
+"""Jobs on the topic model beyond training: readers and articles it never saw, and the number of topics."""
 
 from __future__ import annotations
 
@@ -52,6 +52,36 @@ def outside_cohort_clusters(spark: SparkSession, root: str) -> DataFrame:
     return classify_outside_cohort(inputs, f"{out}/train", f"{out}/outside")
 
 
+def classify_unscored_articles(inputs: train.Inputs, run: str, out: str) -> DataFrame:
+    """How well each reader cluster fits the articles that have no score in any cluster yet.
+
+    Reads the words of the training window's articles by the saved topics of the run in
+    folder ``run``, so that new articles can be recommended before anyone has read them.
+    One row per article and cluster, also written to ``out/article_weights``:
+    ``article_id``, ``cluster``, ``words`` (occurrences of known terms) and ``weight``,
+    the share of the cluster's topic in the text; null for a text without known words.
+    """
+    spark = inputs.score_state.sparkSession
+    saved = SavedTopics.load(spark, f"{run}/topics")
+    scored = state.score_cells(inputs.score_state).where(
+        F.col("cluster").isin(saved.clusters) & F.col("score").isNotNull() & ~F.isnan("score"))
+    texts = spark.read.parquet(f"{run}/features").join(scored.select("article_id"), "article_id", "left_anti")
+    totals = topics.article_term_counts(texts).toDF("device_id", "term", "count")  # an article is a document here
+    found = saved.classify(topics.stored_totals(totals), texts.select(F.col("article_id").alias("device_id")))
+    cells = found.select(F.col("device_id").alias("article_id"), "words", "weights",
+                         F.explode(F.array(*map(F.lit, sorted(saved.clusters)))).alias("cluster"))
+    return write_snapshot(cells.select("article_id", "cluster", "words", F.get("weights", F.col("cluster")).alias("weight")),
+                          f"{out}/article_weights")
+
+
+def unscored_article_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the cohort, then weigh the unscored articles for each cluster by their text."""
+    inputs, out = train.load_inputs(spark, root), run_folder(spark, "unscored_article_clusters")
+    config = train.TrainConfig()
+    saved_topics(train.train(inputs, f"{out}/train", config), config.k).save(f"{out}/train/topics")
+    return classify_unscored_articles(inputs, f"{out}/train", f"{out}/unscored")
+
+
 def compare_topic_counts(totals: DataFrame, held_out, counts: Sequence[int], **lda) -> DataFrame:
     """Fit a model for each number of topics and compare them on readers they never saw.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dwelltide.functions.hashing import hash_cluster
 from dwelltide.functions.keys import dash_key
 from dwelltide.functions.numbers import clamp
-from dwelltide.operators import raw_events, reports, scoring, state
+from dwelltide.operators import cohorts, raw_events, reports, scoring, state
 from dwelltide.plans import sql_parts as _q
 from dwelltide.plans.articles import ELIGIBLE_ARTICLES_SQL, eligible_keys
 from dwelltide.plans.score import lines_between
@@ -37,13 +37,13 @@ def recommend(assignments: DataFrame, scores: DataFrame, fresh: DataFrame, read:
     readers = assignments.select("device_id", own.alias("cluster"))
     usable = scores.where(F.col("score").isNotNull() & ~F.isnan("score") & F.col("cluster").between(0, clusters - 1)) \
         .join(fresh, "article_id", "left_semi").groupBy("cluster", "article_id").agg(F.max("score").alias("score"))
-    places = reports.top_k(usable, ["cluster"], [F.desc("score"), "article_id"], 2**31 - 1, "place")
+    places = cohorts.places_in_groups(usable, "cluster", [F.desc("score"), F.col("article_id")])
 
     seen = read.join(fresh, "article_id", "left_semi").distinct().join(readers, "device_id") \
         .join(places.select("cluster", "article_id", "place"), ["cluster", "article_id"]).select("device_id", "place")
     counts = seen.groupBy("device_id").agg(F.count("*").alias("n"))
     asked = readers.join(counts, "device_id", "left").select(
-        "device_id", "cluster", F.explode(F.sequence(F.lit(1), (k + F.coalesce("n", F.lit(0))).cast("int"))).alias("place"))
+        "device_id", "cluster", F.explode(F.sequence(F.lit(1).cast("long"), k + F.coalesce("n", F.lit(0)))).alias("place"))
     unread = asked.join(seen, ["device_id", "place"], "left_anti")
     return reports.top_k(unread, ["device_id"], ["place"], k).join(places, ["cluster", "place"]) \
         .select("device_id", "cluster", "rank", "article_id", "score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dwelltide.operators import topics
 from dwelltide.operators.saved_topics import SavedTopics, complete_ids
 from dwelltide.plans import reader_topics, train
+from dwelltide.plans.articles import ELIGIBLE_ARTICLES_SQL
 from dwelltide.session import run_folder
 
 
@@ -58,6 +59,30 @@ def test_outside_cohort_clusters(spark, sf_dir):
     assert stored == before | {d: r.cluster for d, r in found.items() if r.words}
 
 
+def test_unscored_articles_get_a_weight_for_each_cluster(spark, duck, sf_dir):
+    inputs, out = train.load_inputs(spark, sf_dir), run_folder(spark, "test-unscored")
+    result = train.train(inputs, f"{out}/train")
+    reader_topics.saved_topics(result, 10).save(f"{out}/train/topics")
+    found = {}
+    for r in reader_topics.classify_unscored_articles(inputs, f"{out}/train", f"{out}/new").collect():
+        found.setdefault(r.article_id, {})[r.cluster] = (r.words, r.weight)
+    expected = duck.sql(f"""SELECT article_id FROM ({ELIGIBLE_ARTICLES_SQL}) WHERE article_id NOT IN (
+        SELECT article_id FROM (SELECT article_id, unnest(map_keys(t_spent)) AS k, unnest(map_values(t_spent)) AS v FROM score_state)
+        WHERE TRY_CAST(k AS INTEGER) BETWEEN 0 AND 9 AND v IS NOT NULL AND NOT isnan(v))""").fetchall()
+    assert found.keys() == {key for key, in expected} and found
+    for cells in found.values():
+        assert cells.keys() == set(range(10)) and len({words for words, _ in cells.values()}) == 1
+        assert all(weight is None for _, weight in cells.values()) if not cells[0][0] else \
+            abs(sum(weight for _, weight in cells.values()) - 1) < 1e-6
+    # A reader whose only view is of one article has that article's text as document.
+    clusters = {r.device_id: r.cluster for r in result.assignments.collect()}
+    single = [r for r in spark.read.parquet(f"{out}/train/engaged").groupBy("device_id").agg(
+        F.count("*").alias("n"), F.first("article_id").alias("article_id")).where("n = 1").collect() if r.article_id in found]
+    for r in single:
+        cells = found[r.article_id]
+        assert not cells[0][0] or clusters[r.device_id] == max(cells, key=lambda c: cells[c][1])
+
+
 def test_the_planted_number_of_topics_is_chosen(spark):
     totals = theme_counts(spark, 6, 30)
     held_out = F.col("device_id").rlike("[05]$")

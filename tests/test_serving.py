@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from dwelltide.operators.cohorts import places_in_groups
 from dwelltide.plans import serving
 from tests.compare import assert_same_rows
 
@@ -22,3 +24,15 @@ def test_readers_of_the_top_articles_get_the_next_ones(spark):
     rows = serving.recommend(readers, scores, scores.select("article_id"), read, k=3).collect()
     assert sorted((r.device_id, r["rank"], r.article_id) for r in rows) == [
         ("x", 1, "a1"), ("x", 2, "a3"), ("x", 3, "a4"), ("y", 1, "a0"), ("y", 2, "a1"), ("y", 3, "a2")]
+
+
+def test_places_of_a_group_that_many_partitions_share(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id") % 10).alias("g"),
+                                    (F.col("id") * 7 % 11).alias("score"), "id")
+    found = places_in_groups(rows, "g", [F.desc("score"), F.col("id")], partitions=7)
+    expected, last = [], {}
+    for g, score, i in sorted(map(tuple, rows.collect()), key=lambda r: (r[0], -r[1], r[2])):
+        last[g] = last.get(g, 0) + 1
+        expected.append((g, score, i, last[g]))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert places_in_groups(rows.where("false"), "g", [F.col("id")]).collect() == []
