@@ -177,7 +177,8 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                   & ((F.col("x.n") < F.col("y.n")) | ((F.col("x.n") == F.col("y.n")) & (F.col("x.id") < F.col("y.id"))))
                   & (F.col("x.n") - F.col("x.at") >= needed) & (F.col("y.n") - F.col("y.at") >= needed)) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct() \
+        .join(first, ["a", "b"], "left_anti")  # compared before and refused
     more = _similar(rest, sets, docs, space, length, percent)
     groups = connected_components(links.union(more), space)
     return members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
