@@ -240,7 +240,9 @@ def _first_pass(blocks: list[Block]) -> tuple[list[bool | None], list[bool]]:
         prose = long
     outweighed = _outweighed(blocks, prose, [max(p, n) for p, n in zip(prose, inside)])
     barred = [b.barred or not b.names <= outweighed for b in blocks]
-    return [False if out or links else True if p else False if n and not b.part else None
+    free = [0 if out else p for p, out in zip(prose, barred)]
+    beside = 2 * sum(p for b, p in zip(blocks, free) if b.part) > sum(free)  # most prose is in article elements
+    return [False if out or links else (None if beside and not b.part else True) if p else False if n and not b.part else None
             for b, out, links, p, n in zip(blocks, barred, lists, prose, long)], barred
 
 
@@ -248,8 +250,10 @@ def classify(blocks: list[Block]) -> list[bool]:
     """Whether each block belongs to the main text.
 
     Lists of links are out, and so is what its markup names as something else. A long
-    block is in if enough of its words are stop words, wherever it stands; where hardly
-    any text of a page has them, its language is unknown and length decides. If not, it
+    block is in if enough of its words are stop words; where hardly any text of a page has
+    them, its language is unknown and length decides. Beside an ``article`` or ``main``
+    element with most of the page's prose it stays open, as notices, adverts and readers'
+    comments are prose too. If a long block has too few stop words, it
     is out, but stays open inside an ``article`` or ``main`` element, as tables and
     listings do there. Open blocks follow the nearest decided block on their side of
     such an element's border; between two as near they are in. Inside the element,
