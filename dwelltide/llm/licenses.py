@@ -9,7 +9,7 @@ expression after a tag is read by a shunting-yard parser (``WITH`` binds before
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import ahocorasick
@@ -24,23 +24,54 @@ BASE_PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-#: Notices that name one licence, by its SPDX identifier.
+#: Notices that name a licence, by its SPDX identifier, and the openings of licence texts.
 LICENCE_PHRASES = {
+    "apache license 2 0": "Apache-2.0",
     "apache license version 2 0": "Apache-2.0",
+    "boost software license": "BSL-1.0",
     "bsd 2 clause": "BSD-2-Clause",
     "bsd 3 clause": "BSD-3-Clause",
     "cc by 4 0": "CC-BY-4.0",
     "cc by nc 4 0": "CC-BY-NC-4.0",
+    "cc by nc nd 4 0": "CC-BY-NC-ND-4.0",
+    "cc by nc sa 4 0": "CC-BY-NC-SA-4.0",
+    "cc by nd 4 0": "CC-BY-ND-4.0",
+    "cc by sa 3 0": "CC-BY-SA-3.0",
     "cc by sa 4 0": "CC-BY-SA-4.0",
+    "cc0 1 0": "CC0-1.0",
     "creative commons attribution 4 0": "CC-BY-4.0",
+    "creative commons attribution noncommercial 4 0": "CC-BY-NC-4.0",
+    "creative commons attribution sharealike 4 0": "CC-BY-SA-4.0",
+    "eclipse public license": "EPL",
     "gnu affero general public license": "AGPL-3.0",
+    "gnu free documentation license": "GFDL",
     "gnu general public license version 2": "GPL-2.0",
     "gnu general public license version 3": "GPL-3.0",
     "gnu lesser general public license": "LGPL",
+    "isc license": "ISC",
     "mit license": "MIT",
     "mozilla public license": "MPL-2.0",
+    "permission is hereby granted free of charge to any person obtaining a copy": "MIT",
+    "permission to use copy modify and or distribute this software for any purpose": "ISC",
     "public domain dedication": "CC0-1.0",
+    "redistribution and use in source and binary forms": "BSD",
+    "sil open font license": "OFL-1.1",
+    "this is free and unencumbered software released into the public domain": "Unlicense",
+    "this software is provided as is without any express or implied warranty": "Zlib",
 }
+#: SPDX identifiers that expressions may name: families of versions and variants, then single ones.
+IDENTIFIER = re.compile(r"""
+    (?: (?:AFL|AGPL|APSL|Apache|Artistic|CDDL|CECILL|CPL|EPL|EUPL|GFDL|GPL|LGPL|LPPL|MPL|NPL|OFL|OLDAP|OSL|PHP|ZPL)
+        -[0-9.]+ (?:-only|-or-later|-invariants.*|-no-invariants.*|-no-copyleft-exception|-Perl|-cl8|-RFN|-no-RFN)? \+?
+    | BSD-[0-4]-Clause (?:-[A-Za-z-]+)?
+    | CC-BY (?:-NC)? (?:-ND|-SA)? -[1-4]\.[05] (?:-[A-Z]{2,3})?
+    | MIT (?:-0|-CMU|-Modern-Variant|-enna|-feh|-open-group)?
+    | 0BSD | BlueOak-1\.0\.0 | BSL-1\.0 | BUSL-1\.1 | CC-PDDC | CC0-1\.0 | curl | FTL | HPND | ICU | IJG | IPL-1\.0 | ISC | JSON
+    | Libpng | MS-PL | MS-RL | MulanPSL-[12]\.0 | NCSA | ODbL-1\.0 | ODC-By-1\.0 | OpenSSL | PDDL-1\.0 | PostgreSQL | PSF-2\.0
+    | Python-2\.0(?:\.1)? | QPL-1\.0 | Ruby | SSPL-1\.0 | Unicode-3\.0 | Unicode-DFS-201[56] | Unlicense | UPL-1\.0 | Vim | W3C
+    | WTFPL | X11 | Zlib
+    | (?:DocumentRef-[A-Za-z0-9.-]+:)? LicenseRef-[A-Za-z0-9.-]+ )""", re.VERBOSE | re.IGNORECASE)
+EXCEPTION = re.compile(r"[a-z0-9.-]*exception[a-z0-9.-]*|Linux-syscall-note|AdditionRef-[a-z0-9.-]+", re.IGNORECASE)
 TAGS = ("spdx-license-identifier:", "license-expression:")
 #: Licences that ask for no more than attribution.
 PERMISSIVE = frozenset({
@@ -55,11 +86,17 @@ _TO_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <=
                   for c in range(256))
 
 
-def to_postfix(text: str, start: int = 0) -> list[str]:
+def is_listed(name: str, after_with: bool) -> bool:
+    """Whether a name is a known licence, or a known exception after ``WITH``."""
+    return bool((EXCEPTION if after_with else IDENTIFIER).fullmatch(name))
+
+
+def to_postfix(text: str, start: int = 0, accept: Callable[[str, bool], bool] = lambda name, after_with: True) -> list[str]:
     """Read the licence expression at ``start`` into postfix order.
 
-    Reading ends at the line's end or at the first token that cannot follow; an
-    operator without a right side and an open bracket are dropped.
+    Reading ends at the line's end or at the first token that cannot follow, such as a
+    name that ``accept`` refuses; an operator without a right side and an open bracket
+    are dropped. Stops at a name's end belong to the sentence around it.
     """
     out: list[str] = []
     waiting: list[str] = []
@@ -72,8 +109,13 @@ def to_postfix(text: str, start: int = 0) -> list[str]:
             elif token == ")" or low in _BINDING:
                 break
             else:
-                out.append(token)
+                name = token.rstrip(".:-")
+                if not name or not accept(name, waiting[-1:] == ["with"]):
+                    break
+                out.append(name)
                 want_name = False
+                if name != token:
+                    break
         elif low in _BINDING:
             while waiting and waiting[-1] != "(" and _BINDING[waiting[-1]] >= _BINDING[low]:
                 out.append(waiting.pop())
@@ -137,7 +179,7 @@ def scan_text(text: str) -> dict:
             named.add(LICENCE_PHRASES[phrase])
     verdicts = []
     for end, _ in tags.iter(text.lower() if text.isascii() else _lower_ascii(text)):
-        names, free = evaluate(to_postfix(text, end + 1))
+        names, free = evaluate(to_postfix(text, end + 1, is_listed))
         if names:
             verdicts.append(free)
             named.update(names)
@@ -155,7 +197,8 @@ def _lower_ascii(text: str) -> str:
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """Scan the whole ``text`` of every row; a null text counts as empty.
+    """Scan the whole ``text`` of every row; a null text counts as empty. Each row is
+    judged by itself, repeated ones too, and other columns are left out.
 
     ``n_base``, ``first_word`` and ``last_word`` tell how often and where (in words
     from 0) the phrases of ``BASE_PHRASES`` stand; ``labels`` adds the licences that
