@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, also where their parts were reordered.
 
-Documents and items that share a run of ``min_match`` words are compared by greedy
-string tiling: the longest common stretch not yet marked is found by Karp-Rabin
+Documents and items that share a rare enough run of ``min_match`` words are compared by
+greedy string tiling: the longest common stretch not yet marked is found by Karp-Rabin
 hashes and marked on both sides, again and again, until only shorter ones are left.
 An item is leaked when the marked stretches cover enough of it, in any order.
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltide.llm.blocks import PUNCTUATION, Words, sequence_hashes, slices, window_starts
+from dwelltide.llm.tables import Workspace
 
 FILTER_BITS = 23
 BETWEEN_RUNS = 0
@@ -70,6 +71,24 @@ def _seeds(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, n
     return at, sequence_hashes(hashes, at, at + length).view(np.int64)
 
 
+def _rare_places(frequency: np.ndarray, size: int, min_match: int, min_coverage: float) -> np.ndarray:
+    """Which runs of ``min_match`` words of an item of ``size`` words a leak must share one of.
+
+    ``frequency[i]`` counts the documents with the run at place ``i``. The most frequent
+    runs are left out while all words they cover are fewer than a leak needs: a document
+    that shares no other run can't reach ``min_coverage``.
+    """
+    covered, kept = np.zeros(size, bool), np.ones(len(frequency), bool)
+    total = 0
+    for place in np.argsort(-frequency, kind="stable"):
+        total += min_match - covered[place:place + min_match].sum()
+        if total / size >= min_coverage:
+            break
+        covered[place:place + min_match] = True
+        kept[place] = False
+    return kept
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
                min_coverage: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item found in it.
@@ -81,8 +100,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     several texts; the text with the highest coverage counts.
 
     A bit table of fixed size, made from all runs of words in the benchmark, keeps
-    most documents out of the joins. It only ever lets too much pass.
+    most documents out of the joins. It only ever lets too much pass. Runs that many
+    documents share, such as the usual words of a question, make no pairs by themselves.
     """
+    space = Workspace(docs.sparkSession, "decontamination")
+
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in slices(batch):
@@ -99,7 +121,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     item_id = benchmark.schema["item_id"].dataType.simpleString()
     known = benchmark.select("item_id", "text").mapInArrow(
         items, f"item_id {item_id}, item array<bigint>, seeds array<bigint>").withColumn("key", F.xxhash64("item"))
-    item_seeds = known.select("key", F.explode("seeds").alias("seed")).distinct()
+    item_seeds = known.select(F.explode("seeds").alias("seed")).distinct()
     bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     for row in item_seeds.select(F.shiftright(bit, 6).alias("cell"),
@@ -131,11 +153,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
                      pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "runs", "seeds"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    runs = docs.select("doc_id", "text").mapInArrow(
-        candidates, f"doc_id {doc_id}, runs array<bigint>, seeds array<bigint>")
-    pairs = runs.withColumn("row", F.xxhash64("doc_id", "runs")).select("doc_id", "row", F.explode("seeds").alias("seed")) \
-        .join(item_seeds, "seed").select("doc_id", "row", "key").distinct()
-    both = runs.select(F.xxhash64("doc_id", "runs").alias("row"), "runs").dropDuplicates(["row"]) \
+    runs = space.keep(docs.select("doc_id", "text").mapInArrow(
+        candidates, f"doc_id {doc_id}, runs array<bigint>, seeds array<bigint>").withColumn("row", F.xxhash64("doc_id", "runs")), "runs")
+    seeds = runs.select("doc_id", "row", F.explode("seeds").alias("seed"))
+    frequency = seeds.groupBy("seed").agg(F.count("*").alias("n"))
+    places = known.dropDuplicates(["key"]).select("key", F.size("item").alias("size"), F.posexplode("seeds").alias("at", "seed")) \
+        .join(frequency, "seed", "left").groupBy("key", "size") \
+        .agg(F.array_sort(F.collect_list(F.struct("at", "seed", F.coalesce("n", F.lit(0)).alias("n")))).alias("places"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for size, own in zip(batch.column("size").to_pylist(), batch.column("places")):
+                seed, n = (own.values.field(f).to_numpy() for f in ("seed", "n"))
+                chosen.append(np.unique(seed[_rare_places(n, size, min_match, min_coverage) & (n > 0)]))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(chosen, pa.list_(pa.int64()))], names=["key", "seeds"])
+
+    rare = places.select("key", "size", "places").mapInArrow(choose, "key long, seeds array<bigint>") \
+        .select("key", F.explode("seeds").alias("seed"))
+    pairs = seeds.join(rare, "seed").select("doc_id", "row", "key").distinct()
+    both = runs.select("row", "runs").dropDuplicates(["row"]) \
         .join(pairs, "row").join(known.select("key", "item").dropDuplicates(["key"]), "key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
