@@ -138,3 +138,12 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
             .select("anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
                     F.col("score").alias("negative_score")).write.mode("append").parquet(out)
     return vectors.sparkSession.read.parquet(out)
+
+
+def close_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth row of ``vec_id, label, embedding``.
+
+    Components are compared as whole 256ths, rounded down; a row with a component that
+    is null or not finite takes no part."""
+    whole = F.transform("embedding", lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x.cast("double"))))
+    return mine_hard_negatives(embeddings.select("vec_id", "label", whole.alias("vector")), F.col("vec_id") % 100 == 0)
