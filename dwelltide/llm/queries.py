@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwelltide.llm import (
-    bpe, decontaminate, exact_dedup, hard_negatives, html_text, language_id, licenses, near_duplicates,
+    bpe, decontaminate, exact_dedup, html_text, language_id, licenses, near_duplicates,
     quality_model, quality_rules, substring_dedup, token_alignment, warc,
 )
 from dwelltide.llm.labelled import documents_with, id_remainder
@@ -104,16 +104,6 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
                                            tokenizer_file("piece_bpe_32k.model"))
 
 
-def close_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding, by inner products of whole 256ths.
-
-    Every seventh row is given the next label, as wrong labels to mine against."""
-    finite = lambda x: F.when(~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(256 * x.cast("double")))
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    rows = read(spark, root, "embeddings").select("vec_id", moved.alias("label"), F.transform("embedding", finite).alias("vector"))
-    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
-
-
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Documents with equal texts; the one with the largest id stays."""
     return exact_dedup.mark_copies(read(spark, root, "documents"), keep="largest")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwelltide.llm import exact_dedup, queries
-from dwelltide.llm.hard_negatives import mine_hard_negatives
+from dwelltide.llm.hard_negatives import close_negatives, mine_hard_negatives
 from dwelltide.llm.perfect_hash import KeyIndex
 from dwelltide.llm.token_alignment import Aligner, align_documents
 from dwelltide.session import run_folder
@@ -150,13 +150,15 @@ def test_queries_over_a_small_folder(spark):
     root = run_folder(spark, "test-queries")
     texts = ["one two", "one two", None]
     spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{root}/documents.parquet")
-    rng = random.Random(4)
-    rows = [(i, i % 2, [rng.randint(-40, 90) / 64 for _ in range(6)]) for i in range(301)] + [(400, 1, [float("nan")] * 3), (500, 1, None)]
-    spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>").write.parquet(f"{root}/embeddings.parquet")
     assert {(r.doc_id, r.keep_id, r.kept) for r in queries.exact_copies(spark, root).collect()} == \
         {(0, 1, False), (1, 1, True), (2, 2, True)}
     aligned = {r.doc_id: r for r in queries.aligned_tokens(spark, root).collect()}
     assert aligned[0].n_links == 2 and aligned[0].count_sum == 4 and aligned[2].groups_sha256 == ""
-    whole = [(i, (l + 1) % 10 if i % 7 == 0 else l, [int(256 * x // 1) for x in v]) for i, l, v in rows[:301]]
-    expected = [x for x in brute_negatives(whole) if x[0] % 100 == 0]
-    assert sorted(map(tuple, queries.close_negatives(spark, root).collect())) == expected and expected
+
+
+def test_negatives_of_embeddings(spark):
+    rng = random.Random(4)
+    rows = [(i, i % 2, [rng.randint(-40, 90) / 64 for _ in range(6)]) for i in range(301)] + [(400, 1, [float("nan")] * 3), (500, 1, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
+    expected = [x for x in brute_negatives([(i, l, [int(256 * x // 1) for x in v]) for i, l, v in rows[:301]]) if x[0] % 100 == 0]
+    assert sorted(map(tuple, close_negatives(vectors).collect())) == expected and expected
