@@ -101,24 +101,27 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400, clusters: i
         for batch in batches:
             for block in slices(batch, max_rows=ROWS_AT_ONCE):
                 counts = ngram_counts(block.column("text").to_pylist()).astype(np.int32)
+                places = [np.flatnonzero(c).astype(np.int32) for c in counts]
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())],
-                    names=["lang", "counts"])
-
-    rows = chosen.mapInArrow(count, "lang string, counts binary").collect()
-    counts = np.stack([np.frombuffer(r.counts, np.int32) for r in rows]) if rows \
-        else np.zeros((0, DIMENSIONS), np.int32)
-    langs = np.array([r.lang for r in rows], dtype=object)
-    usable = counts.any(axis=1)
-    counts, langs = counts[usable], langs[usable]
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors, languages, centroids = _vectors(counts, idf), [], []
-    for lang in sorted(set(langs)):
-        own = _cluster(vectors[langs == lang], clusters)
-        languages += [lang] * len(own)
-        centroids.append(own)
-    return LanguageModel(languages, np.vstack(centroids) if centroids else
-                         np.zeros((0, DIMENSIONS), np.float32), idf)
+                    [block.column("lang"), pa.array([at.tobytes() for at in places], pa.binary()),
+                     pa.array([c[at].tobytes() for c, at in zip(counts, places)], pa.binary())],
+                    names=["lang", "places", "counts"])
+
+    rows = [(r.lang, np.frombuffer(r.places, np.int32), np.frombuffer(r.counts, np.int32))
+            for r in chosen.mapInArrow(count, "lang string, places binary, counts binary").collect() if r.places]
+    texts = np.zeros(DIMENSIONS, np.int64)
+    for _, places, _ in rows:
+        texts[places] += 1
+    idf = np.log((1 + len(rows)) / (1 + texts)).astype(np.float32) + 1
+    languages, centroids = [], [np.zeros((0, DIMENSIONS), np.float32)]
+    for lang in sorted({lang for lang, _, _ in rows}):  # only one language's vectors are in memory at once
+        own = [(places, n) for other, places, n in rows if other == lang]
+        counts = np.zeros((len(own), DIMENSIONS), np.int32)
+        for line, (places, n) in zip(counts, own):
+            line[places] = n
+        centroids.append(_cluster(_vectors(counts, idf), clusters))
+        languages += [lang] * len(centroids[-1])
+    return LanguageModel(languages, np.vstack(centroids), idf)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: float = 0.3,
