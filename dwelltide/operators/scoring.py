@@ -59,6 +59,21 @@ def cell_delta(pairs: DataFrame, clusters: DataFrame | None = None,
                  F.count(F.lit(1)).alias("delta_count")))
 
 
+def raised_maxima_delta(maxima: DataFrame, assignments: DataFrame, k: int = K) -> DataFrame:
+    """Per-cell delta of views whose longest time is ``old`` so far and ``new`` in further lines.
+
+    ``maxima``: ``device_id, article_id, old, new``, one row per view and hour. A view
+    without ``old`` adds its clamped value and a count of 1, a raised one the difference.
+    """
+    old, new = (clamp(F.col(c), CLAMP_LOW, CLAMP_HIGH) for c in ("old", "new"))
+    first = F.col("old").isNull()
+    raised = maxima.where(F.col("new").isNotNull() & (first | (F.col("new") > F.col("old")))).select(
+        "device_id", "article_id", F.when(first, new).otherwise(new - old).alias("d_sum"),
+        F.when(first, 1).otherwise(0).alias("d_count"))
+    return attach_clusters(raised, assignments, k).groupBy("article_id", "cluster") \
+        .agg(F.sum("d_sum").alias("delta_sum"), F.sum("d_count").cast("bigint").alias("delta_count"))
+
+
 def dense_cells(articles: DataFrame, stored: DataFrame, k: int = K,
                 keep_negative: bool = True) -> DataFrame:
     """A cell for clusters 0..k-1 of each article, plus its other stored cells.

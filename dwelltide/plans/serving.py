@@ -1,17 +1,19 @@
-"""Jobs on the published state: recommendations for readers, and a test of how well
-stored dwell predicts the next day."""
+"""Jobs on the published state and on what readers opened: recommendations for readers, what to
+read after an article, and tests of how well stored dwell and recommendations predict the next day."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwelltide.functions.hashing import hash_cluster
 from dwelltide.functions.keys import dash_key
 from dwelltide.functions.numbers import clamp
+from dwelltide.functions.epochs import epoch_millis
 from dwelltide.operators import cohorts, raw_events, reports, scoring, state
+from dwelltide.operators.views import FRONT_EVENTS
 from dwelltide.plans import sql_parts as _q
 from dwelltide.plans.articles import ELIGIBLE_ARTICLES_SQL, eligible_keys
 from dwelltide.plans.score import lines_between
@@ -39,14 +41,23 @@ def recommend(assignments: DataFrame, scores: DataFrame, fresh: DataFrame, read:
         .join(fresh, "article_id", "left_semi").groupBy("cluster", "article_id").agg(F.max("score").alias("score"))
     places = cohorts.places_in_groups(usable, "cluster", [F.desc("score"), F.col("article_id")])
 
-    seen = read.join(fresh, "article_id", "left_semi").distinct().join(readers, "device_id") \
+    unread = first_unread(readers, places, read.join(fresh, "article_id", "left_semi"), k)
+    return unread.select("device_id", "cluster", "rank", "article_id", "score")
+
+
+def first_unread(readers: DataFrame, places: DataFrame, read: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` articles of each reader's list that they haven't read, with their ``rank``.
+
+    ``readers``: distinct ``device_id`` and their ``cluster``; ``places``: ``cluster, place,
+    article_id`` with places from 1 in each cluster; ``read``: ``device_id, article_id``.
+    """
+    seen = read.distinct().join(readers, "device_id") \
         .join(places.select("cluster", "article_id", "place"), ["cluster", "article_id"]).select("device_id", "place")
     counts = seen.groupBy("device_id").agg(F.count("*").alias("n"))
     asked = readers.join(counts, "device_id", "left").select(
         "device_id", "cluster", F.explode(F.sequence(F.lit(1).cast("long"), k + F.coalesce("n", F.lit(0)))).alias("place"))
     unread = asked.join(seen, ["device_id", "place"], "left_anti")
-    return reports.top_k(unread, ["device_id"], ["place"], k).join(places, ["cluster", "place"]) \
-        .select("device_id", "cluster", "rank", "article_id", "score")
+    return reports.top_k(unread, ["device_id"], ["place"], k).join(places, ["cluster", "place"])
 
 
 def reader_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -126,3 +137,123 @@ LEFT JOIN cells ON cells.article_id = pairs.article_id AND cells.cluster = cl.cl
 LEFT JOIN means ON means.article_id = pairs.article_id
 GROUP BY 1
 """)
+
+
+def recommendation_hits(readers: DataFrame, scores: DataFrame, candidates: DataFrame, read: DataFrame,
+                        popularity: DataFrame, opened: DataFrame, k: int = 10) -> DataFrame:
+    """Compare each reader's recommendations with the most-read articles, by what they opened.
+
+    ``readers``: ``device_id, cluster`` with clusters resolved; ``scores`` and ``read`` as for
+    ``recommend``; ``candidates``: distinct ``article_id``; ``popularity``: ``article_id,
+    readers``, none counting as 0; ``opened``: ``device_id, article_id``. One row per cluster:
+    ``readers``, the articles listed for them and how many of these they opened, for both lists.
+    """
+    own = recommend(readers, scores, candidates, read, k).select("device_id", "cluster", "article_id", F.lit("cluster").alias("list"))
+    ranked = candidates.join(popularity, "article_id", "left").select(
+        F.lit(0).alias("cluster"), "article_id", F.coalesce("readers", F.lit(0)).alias("readers"))
+    places = cohorts.places_in_groups(ranked, "cluster", [F.desc("readers"), F.col("article_id")])
+    popular = first_unread(readers.select("device_id", F.lit(0).alias("cluster")), places, read, k) \
+        .select("device_id", "article_id").join(readers, "device_id") \
+        .select("device_id", "cluster", "article_id", F.lit("popular").alias("list"))
+    listed = own.unionByName(popular).join(
+        opened.select("device_id", "article_id").distinct().withColumn("hit", F.lit(True)), ["device_id", "article_id"], "left")
+    everyone = readers.select("cluster", F.lit("reader").alias("list"), F.lit(False).alias("hit"))
+    which = F.col("list")
+    return listed.select("cluster", "list", "hit").unionByName(everyone).groupBy("cluster").agg(
+        F.count_if(which == "reader").alias("readers"),
+        F.count_if(which == "cluster").alias("cluster_listed"), F.count_if((which == "cluster") & F.col("hit")).alias("cluster_hits"),
+        F.count_if(which == "popular").alias("popular_listed"), F.count_if((which == "popular") & F.col("hit")).alias("popular_hits"))
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Test recommendations made before 2026-11-15 on what readers opened that day."""
+    history = read_table(spark, root, "view_history").where(F.col("event_day") < F.lit(TEST_DAY.date())) \
+        .select(F.col("deviceId").alias("device_id"), dash_key(F.col("hashId")).alias("article_id")).distinct()
+    lines = read_table(spark, root, "view_batches")
+    raw = raw_events.raw_views(lines.where(F.col("hour_start") < F.lit(TEST_DAY))).select("device_id", "article_id")
+    opened = raw_events.raw_views(lines_between(lines, TEST_DAY, TEST_DAY + timedelta(days=1))).select("device_id", "article_id").distinct()
+    readers = scoring.resolve_clusters(opened.select("device_id").distinct(), read_table(spark, root, "device_clusters")) \
+        .select("device_id", "cluster")
+    # Articles of the window that ends as the test day starts.
+    candidates = eligible_keys(read_table(spark, root, "articles"), TEST_DAY.date() - timedelta(days=1), days=2)
+    popularity = history.where("device_id <> '' and article_id is not null").groupBy("article_id").agg(F.count("*").alias("readers"))
+    return recommendation_hits(readers, state.score_cells(read_table(spark, root, "score_state")), candidates,
+                               history.union(raw), popularity, opened)
+
+
+RECOMMENDATION_BACKTEST_SQL = (
+    "WITH " + _q.raw_views_cte() + """,
+before AS (SELECT deviceId AS device_id, """ + _q.dash_key("hashId") + """ AS article_id FROM view_history
+           WHERE event_day < DATE '2026-11-15'),
+seen AS (SELECT * FROM before UNION SELECT device_id, article_id FROM raw_views
+         WHERE hour_start < TIMESTAMPTZ '2026-11-15 00:00:00+00'),
+opened AS (SELECT DISTINCT device_id, article_id FROM raw_views
+           WHERE hour_start >= TIMESTAMPTZ '2026-11-15 00:00:00+00' AND hour_start < TIMESTAMPTZ '2026-11-16 00:00:00+00'),
+devs AS (SELECT DISTINCT device_id FROM opened),
+""" + _q.cluster_cte("devs") + f""",
+fresh AS ({ELIGIBLE_ARTICLES_SQL} AND createdAt < TIMESTAMPTZ '2026-11-15 00:00:00+00'),
+cells AS (SELECT article_id, TRY_CAST(k AS INTEGER) AS cluster, score
+          FROM (SELECT article_id, unnest(map_keys(t_spent)) AS k, unnest(map_values(t_spent)) AS score FROM score_state)
+          WHERE score IS NOT NULL AND NOT isnan(score) AND article_id IN (SELECT article_id FROM fresh)),
+popular AS (SELECT article_id, count(DISTINCT nullif(device_id, '')) AS n FROM fresh LEFT JOIN before USING (article_id) GROUP BY 1),
+own_list AS (SELECT cl.device_id, cl.cluster, article_id FROM cl JOIN cells USING (cluster) ANTI JOIN seen USING (device_id, article_id)
+             QUALIFY row_number() OVER (PARTITION BY cl.device_id ORDER BY score DESC, article_id) <= 10),
+top_list AS (SELECT cl.device_id, cl.cluster, article_id FROM cl CROSS JOIN popular ANTI JOIN seen USING (device_id, article_id)
+             QUALIFY row_number() OVER (PARTITION BY cl.device_id ORDER BY n DESC, article_id) <= 10),
+own AS (SELECT cluster, count(*) AS n, count(o.device_id) AS hits FROM own_list l
+        LEFT JOIN opened o ON o.device_id = l.device_id AND o.article_id = l.article_id GROUP BY 1),
+top AS (SELECT cluster, count(*) AS n, count(o.device_id) AS hits FROM top_list l
+        LEFT JOIN opened o ON o.device_id = l.device_id AND o.article_id = l.article_id GROUP BY 1)
+SELECT cluster::INTEGER AS cluster, count(*) AS readers, coalesce(any_value(own.n), 0) AS cluster_listed,
+       coalesce(any_value(own.hits), 0) AS cluster_hits, coalesce(any_value(top.n), 0) AS popular_listed,
+       coalesce(any_value(top.hits), 0) AS popular_hits
+FROM cl LEFT JOIN own USING (cluster) LEFT JOIN top USING (cluster) GROUP BY 1
+""")
+
+
+def read_next(views: DataFrame, fresh: DataFrame, k: int = 10, block: int = 100_000) -> DataFrame:
+    """The ``k`` ``fresh`` articles that most readers opened right after each article.
+
+    ``views``: ``device_id, article_id, at``, repeats allowed; views of one time count in
+    the order of ``article_id``. Columns: ``article_id, rank, next_article_id, readers``.
+
+    A reader's views are numbered and cut into blocks, so that a device with very many
+    views is spread over tasks. The first view of a block also closes the block before.
+    """
+    placed = cohorts.places_in_groups(views.distinct(), "device_id", [F.col("at"), F.col("article_id")])
+    at = F.col("place") - 1
+    own = F.floor(at / block)
+    blocks = placed.withColumn("block", F.explode(
+        F.when((at > 0) & (at % block == 0), F.array(own - 1, own)).otherwise(F.array(own))))
+    following = F.lead("article_id").over(Window.partitionBy("device_id", "block").orderBy("place"))
+    steps = blocks.select("device_id", "article_id", following.alias("next_article_id")) \
+        .where(F.col("article_id") != F.col("next_article_id")) \
+        .join(fresh.select(F.col("article_id").alias("next_article_id")), "next_article_id", "left_semi").distinct()
+    counts = steps.groupBy("article_id", "next_article_id").agg(F.count("*").alias("readers"))
+    return reports.top_k(counts, ["article_id"], [F.desc("readers"), F.col("next_article_id")], k) \
+        .select("article_id", "rank", "next_article_id", "readers")
+
+
+def read_next_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the read-next list of every article in the view history."""
+    views = read_table(spark, root, "view_history").where(
+        (F.col("event_type") == FRONT_EVENTS) & (F.col("deviceId") != "") & F.col("hashId").isNotNull()
+        & F.col("eventTimestamp").isNotNull()) \
+        .select(F.col("deviceId").alias("device_id"), dash_key(F.col("hashId")).alias("article_id"),
+                epoch_millis(F.col("eventTimestamp")).alias("at"))
+    found = read_next(views, eligible_keys(read_table(spark, root, "articles")))
+    return write_snapshot(found, f"{run_folder(spark, 'read_next_articles')}/read_next")
+
+
+READ_NEXT_ARTICLES_SQL = f"""
+WITH fresh AS ({ELIGIBLE_ARTICLES_SQL}),
+views AS (SELECT DISTINCT deviceId, {_q.dash_key('hashId')} AS article_id,
+                 CASE WHEN eventTimestamp < 15000000000 THEN eventTimestamp * 1000 ELSE eventTimestamp END AS ms
+          FROM view_history WHERE event_type = 'timeSpentFrontEvents' AND deviceId <> ''
+            AND hashId IS NOT NULL AND eventTimestamp IS NOT NULL),
+steps AS (SELECT deviceId, article_id, lead(article_id) OVER (PARTITION BY deviceId ORDER BY ms, article_id) AS next_article_id FROM views)
+SELECT article_id, row_number() OVER (PARTITION BY article_id ORDER BY count(DISTINCT deviceId) DESC, next_article_id)::INTEGER AS rank,
+       next_article_id, count(DISTINCT deviceId) AS readers
+FROM steps WHERE article_id <> next_article_id AND next_article_id IN (SELECT article_id FROM fresh)
+GROUP BY article_id, next_article_id QUALIFY rank <= 10
+"""

@@ -51,9 +51,10 @@ class VersionedTables:
         reader = self.spark.read.schema(self.schemas[table])
         return reader.parquet(*chosen) if chosen else self.spark.createDataFrame([], self.schemas[table])
 
-    def commit(self, changes: dict[str, DataFrame]) -> int:
+    def commit(self, changes: dict[str, DataFrame], removed: dict[str, DataFrame] | None = None) -> int:
         """Insert or replace whole rows by key in several tables at once.
 
+        ``removed`` names, for tables in ``changes``, rows to take out, by their key column.
         Keys must be unique within a change. Two runs that start from the same version
         can't both commit: the second fails and leaves the tables as they are.
         """
@@ -66,11 +67,18 @@ class VersionedTables:
             new = rows.select(*self.schemas[table].names).withColumn("part", part)
             new.write.parquet(f"{folder}/changes")
             new = self.spark.read.schema(new.schema).parquet(f"{folder}/changes")
-            touched = sorted(r.part for r in new.select("part").distinct().collect())
+            gone = (removed or {}).get(table)
+            changed = new.select("part") if gone is None else new.select("part").union(gone.select(part))
+            touched = sorted(r.part for r in changed.distinct().collect())
             old = self.read(table, before, touched).withColumn("part", part)
+            if gone is not None:
+                old = old.join(gone.select(self.keys[table]), self.keys[table], "left_anti")
             replace_by_key(old, new, self.keys[table]).repartition("part") \
                 .write.partitionBy("part").parquet(f"{folder}/parts")
-            files |= {(table, n): f"{folder}/parts/part={n}" for n in touched}
+            filled = touched if gone is None else \
+                [r.part for r in self.spark.read.schema(new.schema).parquet(f"{folder}/parts").select("part").distinct().collect()]
+            files = {at: path for at, path in files.items() if at[0] != table or at[1] not in touched} \
+                | {(table, n): f"{folder}/parts/part={n}" for n in filled}
         self.spark.createDataFrame([(t, n, path) for (t, n), path in files.items()], MANIFEST).coalesce(1) \
             .write.mode("errorifexists").parquet(f"{self.root}/manifests/v={before + 1:09d}")
         return before + 1

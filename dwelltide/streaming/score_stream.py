@@ -31,7 +31,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwelltide.functions.numbers import clamp
 from dwelltide.operators import raw_events, scoring, state
 from dwelltide.sources.schemas import DWELL_STATE, SCORE_STATE, VIEW_BATCHES
 
@@ -122,16 +121,7 @@ class ScoreStreamSink:
         merged = (ledger.withColumnRenamed("value", "old")
                   .join(fresh.withColumnRenamed("value", "new"),
                         ["hour_start", "device_id", "article_id"], "full_outer")).persist()
-        old_c = clamp(F.col("old"), 0.0, 30.0)
-        new_c = clamp(F.col("new"), 0.0, 30.0)
-        entry_delta = (merged
-                       .where(F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
-                       .select("device_id", "article_id",
-                               F.when(F.col("old").isNull(), new_c).otherwise(new_c - old_c).alias("d_sum"),
-                               F.when(F.col("old").isNull(), 1).otherwise(0).alias("d_count")))
-        delta = (scoring.attach_clusters(entry_delta, self.assignments, self.k)
-                 .groupBy("article_id", "cluster")
-                 .agg(F.sum("d_sum").alias("delta_sum"), F.sum("d_count").cast("bigint").alias("delta_count")))
+        delta = scoring.raised_maxima_delta(merged, self.assignments, self.k)
         new_ledger = merged.select("hour_start", "device_id", "article_id",
                                    F.greatest("old", "new").alias("value"))
         if max_arrived is not None:
@@ -157,6 +147,12 @@ class ScoreStreamSink:
             .write.parquet(self.paths.version("commits", batch_id, self.attempt))
 
     # ---------------------------------------------------------------- result
+    def tables(self) -> tuple[DataFrame, DataFrame]:
+        """Dwell and score state as the newest committed batch left them."""
+        last = self._latest(1 << 62)
+        return (self._read("dwell_state", last, DWELL_STATE, self.initial_dwell),
+                self._read("score_state", last, SCORE_STATE, self.initial_scores))
+
     def result(self) -> DataFrame:
         """Every cell of every touched article, from the newest committed state."""
         last = self._latest(1 << 62)

@@ -8,6 +8,8 @@ from tests.compare import assert_same_rows
 CASES = [
     (serving.reader_recommendations, serving.READER_RECOMMENDATIONS_SQL),
     (serving.score_backtest, serving.SCORE_BACKTEST_SQL),
+    (serving.recommendation_backtest, serving.RECOMMENDATION_BACKTEST_SQL),
+    (serving.read_next_articles, serving.READ_NEXT_ARTICLES_SQL),
 ]
 
 
@@ -36,3 +38,23 @@ def test_places_of_a_group_that_many_partitions_share(spark):
         expected.append((g, score, i, last[g]))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert places_in_groups(rows.where("false"), "g", [F.col("id")]).collect() == []
+
+
+def test_steps_of_a_reader_whose_views_fill_many_blocks(spark):
+    views = [("x", f"a{i % 5}", i) for i in range(23)] + [("x", "a0", 0), ("y", "a0", 2), ("y", "a1", 2), ("y", "a1", 3), ("z", "a0", 9)]
+    views = spark.createDataFrame(views, "device_id string, article_id string, at long")
+    fresh = spark.createDataFrame([(f"a{i}",) for i in range(4)], "article_id string")
+    found = [sorted(map(tuple, serving.read_next(views, fresh, block=size).collect())) for size in (3, 100)]
+    assert found[0] == found[1] == [("a0", 1, "a1", 2), ("a1", 1, "a2", 1), ("a2", 1, "a3", 1), ("a4", 1, "a0", 1)]
+    assert serving.read_next(views.where("false"), fresh).collect() == []
+
+
+def test_hits_count_for_both_lists(spark):
+    frame = spark.createDataFrame
+    pairs = "device_id string, article_id string"
+    readers = frame([("x", 0), ("y", 3)], "device_id string, cluster int")
+    scores = frame([("a", 0, 5.0), ("b", 0, 4.0), ("c", 0, 3.0)], "article_id string, cluster int, score double")
+    found = serving.recommendation_hits(
+        readers, scores, scores.select("article_id"), frame([("x", "a")], pairs), frame([("c", 7)], "article_id string, readers long"),
+        frame([("x", "b"), ("x", "b"), ("y", "c"), ("y", "other")], pairs), k=1)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1, 1, 0), (3, 1, 0, 0, 1, 1)]
