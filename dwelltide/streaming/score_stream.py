@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from dwelltide.operators import raw_events, scoring, state
 from dwelltide.sources.schemas import DWELL_STATE, SCORE_STATE, VIEW_BATCHES
 
+# Size of the files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
 LEDGER_SCHEMA = ("hour_start timestamp, device_id string, article_id string, value double")
 
 
@@ -172,8 +174,8 @@ class ScoreStreamSink:
 
 def run_score_stream(spark: SparkSession, source: str, work: str, assignments: DataFrame,
                      dwell_state: DataFrame, score_state: DataFrame,
-                     files_per_trigger: int = 1, k: int = scoring.K,
-                     lateness_hours: int = 4,
+                     files_per_trigger: int | None = None, k: int = scoring.K,
+                     lateness_hours: int = 4, bytes_per_trigger: int = BATCH_BYTES,
                      handler: Callable[[ScoreStreamSink], Callable[[DataFrame, int], None]] | None = None,
                      ) -> ScoreStreamSink:
     """Run the stream over everything available at ``source``, a file or folder of
@@ -181,8 +183,12 @@ def run_score_stream(spark: SparkSession, source: str, work: str, assignments: D
 
     ``work`` holds the checkpoint and the versioned state; running again with
     the same ``work`` resumes where the last run stopped.
+
+    Each micro-batch merges with the whole state, so files share a batch of up to
+    ``bytes_per_trigger``, or of ``files_per_trigger`` files if that is given.
     """
-    reader = spark.readStream.schema(VIEW_BATCHES).option("maxFilesPerTrigger", files_per_trigger)
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(VIEW_BATCHES).option(*limit)
     # A plain path must be a folder for Spark's file stream; a pattern may also be one file.
     lines = reader.parquet(source if set(source) & set("*?[{") else f"{source[:-1]}[{source[-1]}]")
     sink = ScoreStreamSink(spark, StreamPaths(f"{work}/state"), assignments, dwell_state,

@@ -47,7 +47,8 @@ def test_on_time_lines_count_in_any_file_order(spark, duck, sf_dir):
     for i, d in enumerate(reversed(days)):
         lines.where(day == d).coalesce(1).write.parquet(f"{source}/part-{i:03d}")
     sink = run_score_stream(spark, f"{source}/*", work, read_table(spark, sf_dir, "device_clusters"),
-                            read_table(spark, sf_dir, "dwell_state"), read_table(spark, sf_dir, "score_state"))
+                            read_table(spark, sf_dir, "dwell_state"), read_table(spark, sf_dir, "score_state"),
+                            files_per_trigger=1)
     assert_same_rows(sink.result(), duck, score.SCORE_STREAM_SQL)
 
 
@@ -59,3 +60,15 @@ def test_lines_in_a_file_or_a_folder(spark, small_dir):
     folder, file = (sorted(map(str, score.score_stream(spark, r).select("article_id", "cluster", "view_count").collect()))
                     for r in (root, small_dir))
     assert folder == file and len(folder) > 100
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    """The state is merged and written once for all of them, not once per file."""
+    root = tempfile.mkdtemp(prefix="stream-files-")
+    read_table(spark, small_dir, "view_batches").repartition(3).write.parquet(f"{root}/lines")
+    args = [read_table(spark, small_dir, name) for name in ("device_clusters", "dwell_state", "score_state")]
+    together, apart = (run_score_stream(spark, f"{root}/lines", f"{root}/{name}", *args, **limit)
+                       for name, limit in (("together", {}), ("apart", {"bytes_per_trigger": 1})))
+    assert [len(sink.paths.committed(spark)) for sink in (together, apart)] == [1, 3]
+    rows = [sorted(f"{r.article_id} {r.cluster} {r.dwell_sum:.6f} {r.view_count}" for r in sink.result().collect()) for sink in (together, apart)]
+    assert rows[0] == rows[1] and len(rows[0]) > 100
