@@ -17,7 +17,7 @@ fresh attempt id, and a commit marker naming the attempt is written last. A
 batch that is replayed after a failure starts from the newest committed version
 before it and writes a new attempt, and a committed batch is skipped, so the
 sink is exactly-once and never deletes anything. Ledger entries are pruned once
-their hour started ``ledger_hours`` before the largest arrival seen, which bounds
+their hour started ``ledger_hours`` before the largest arrival on time, which bounds
 the state. Files may be read out of order by up to that time.
 """
 
@@ -111,7 +111,8 @@ class ScoreStreamSink:
         lines = lines.persist()
         late = F.col("arrived_at") >= F.col("hour_start") + F.expr(f"INTERVAL {self.lateness} HOURS")
         line_keys = lines.select("line_id", "hour_start", "arrived_at").dropDuplicates(["line_id"])
-        stats = line_keys.agg(F.max("arrived_at").alias("m"), F.count(F.lit(1)).alias("n"),
+        # Dropped lines don't move the clock: a very late one would prune hours that still get lines.
+        stats = line_keys.agg(F.max(F.when(~late, F.col("arrived_at"))).alias("m"), F.count(F.lit(1)).alias("n"),
                               F.count_if(late).alias("late")).first()
         max_arrived = max([t for t in (last_max, stats["m"]) if t is not None], default=None)
         late_count = stats["late"]
@@ -123,7 +124,8 @@ class ScoreStreamSink:
         merged = (ledger.withColumnRenamed("value", "old")
                   .join(fresh.withColumnRenamed("value", "new"),
                         ["hour_start", "device_id", "article_id"], "full_outer")).persist()
-        delta = scoring.raised_maxima_delta(merged, self.assignments, self.k)
+        # The fold reads the delta three times.
+        delta = self._write(scoring.raised_maxima_delta(merged, self.assignments, self.k), "delta", batch_id)
         new_ledger = merged.select("hour_start", "device_id", "article_id",
                                    F.greatest("old", "new").alias("value"))
         if max_arrived is not None:
@@ -168,7 +170,7 @@ class ScoreStreamSink:
                             scoring.cell_score(F.col("dwell_sum"), F.col("view_count")).alias("score"))
 
     def late_lines(self) -> DataFrame:
-        """Per committed batch: lines, late lines dropped and the largest arrival seen."""
+        """Per committed batch: lines, late lines dropped and the largest arrival on time so far."""
         return self.spark.read.parquet(f"{self.paths.root}/commits")
 
 

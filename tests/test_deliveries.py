@@ -35,3 +35,13 @@ def test_lines_delivered_again_after_a_restart(spark):
     assert got == [(3, 0, 0, 3), (5, 3, 0, 2)]
     assert {r.view_count - 1 for r in sink.result().collect() if r.view_count > 1} <= {1, 2} and sink.result().count() == 10
     assert sum(r.view_count - 1 for r in sink.result().collect()) == 5
+
+
+def test_a_very_late_line_does_not_make_views_count_twice(spark):
+    hour = datetime(2026, 11, 15, 8, tzinfo=timezone.utc)
+    line = lambda i, late: (i, hour, hour + timedelta(hours=late), [("timespent-front", ("d1", "a-1", "9"))])
+    state = [spark.createDataFrame([], s) for s in (DEVICE_CLUSTERS, DWELL_STATE, SCORE_STATE)]
+    sink = ScoreStreamSink(spark, StreamPaths(run_folder(spark, "test-clock")), *state)
+    for number, row in enumerate([line(1, 0), line(2, 200), line(3, 1)]):
+        sink(spark.createDataFrame([row], VIEW_BATCHES), number)
+    assert sorted(r.view_count for r in sink.result().collect())[-2:] == [1, 2]
