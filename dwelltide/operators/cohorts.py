@@ -9,6 +9,10 @@ from dwelltide.functions.hashing import hash_bucket, java_string_hash
 from dwelltide.session import checkpoint_root
 
 
+# Rows that a task sorts or groups at once where the number of tasks follows the input.
+TASK_ROWS = 500_000
+
+
 def cohort_ids(cohort: DataFrame) -> DataFrame:
     """Distinct non-null device ids exactly as stored (no trimming or case folding)."""
     return (cohort.where(F.col("deviceId").isNotNull())
@@ -86,6 +90,11 @@ def dense_index(keys: DataFrame, key: str = "key", partitions: int | None = None
         .cast("bigint").alias("idx"))
 
 
+def task_count(rows: DataFrame, task_rows: int = TASK_ROWS) -> int:
+    """Partitions that give a task about ``task_rows`` of ``rows``, one per core at least."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // task_rows))
+
+
 def places_in_groups(rows: DataFrame, group: str, order: list[Column], name: str = "place",
                      partitions: int | None = None) -> DataFrame:
     """Number the rows of each ``group`` 1..n by ``order``, with no task per group.
@@ -95,12 +104,14 @@ def places_in_groups(rows: DataFrame, group: str, order: list[Column], name: str
     the group's rows in earlier partitions. ``order`` must leave no ties.
     """
     spark = rows.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or task_count(rows)
     checkpoint_root(spark)
     ranged = rows.repartitionByRange(n_parts, F.col(group), *order).sortWithinPartitions(F.col(group), *order) \
         .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")).checkpoint(eager=True)
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy(group, "_part").agg(F.count("*").alias("n"), F.min("_at").alias("_first")) \
         .select(group, "_part", "_first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    # A group's rows of one partition fit a task, so both sides are dealt out by the same number.
+    ranged, starts = (side.repartition(n_parts, group, "_part") for side in (ranged, starts))
     return ranged.join(starts, [group, "_part"]).select(
         *rows.columns, (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias(name))

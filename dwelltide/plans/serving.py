@@ -211,7 +211,8 @@ FROM cl LEFT JOIN own USING (cluster) LEFT JOIN top USING (cluster) GROUP BY 1
 """)
 
 
-def read_next(views: DataFrame, fresh: DataFrame, k: int = 10, block: int = 100_000) -> DataFrame:
+def read_next(views: DataFrame, fresh: DataFrame, k: int = 10, block: int = 100_000,
+              task_rows: int = cohorts.TASK_ROWS) -> DataFrame:
     """The ``k`` ``fresh`` articles that most readers opened right after each article.
 
     ``views``: ``device_id, article_id, at``, repeats allowed; views of one time count in
@@ -219,17 +220,24 @@ def read_next(views: DataFrame, fresh: DataFrame, k: int = 10, block: int = 100_
 
     A reader's views are numbered and cut into blocks, so that a device with very many
     views is spread over tasks. The first view of a block also closes the block before.
+    Every step has a task per ``task_rows`` views, so a task's memory doesn't grow with the input.
     """
-    placed = cohorts.places_in_groups(views.distinct(), "device_id", [F.col("at"), F.col("article_id")])
+    n = cohorts.task_count(views, task_rows)
+    once = views.repartition(n, *views.columns).distinct()
+    placed = cohorts.places_in_groups(once, "device_id", [F.col("at"), F.col("article_id")], partitions=n)
     at = F.col("place") - 1
     own = F.floor(at / block)
     blocks = placed.withColumn("block", F.explode(
-        F.when((at > 0) & (at % block == 0), F.array(own - 1, own)).otherwise(F.array(own))))
+        F.when((at > 0) & (at % block == 0), F.array(own - 1, own)).otherwise(F.array(own)))).repartition(n, "device_id", "block")
     following = F.lead("article_id").over(Window.partitionBy("device_id", "block").orderBy("place"))
+    # Readers are counted in shares first, so that a very common step is spread over tasks too.
+    step = ["article_id", "next_article_id"]
     steps = blocks.select("device_id", "article_id", following.alias("next_article_id")) \
-        .where(F.col("article_id") != F.col("next_article_id")) \
-        .join(fresh.select(F.col("article_id").alias("next_article_id")), "next_article_id", "left_semi").distinct()
-    counts = steps.groupBy("article_id", "next_article_id").agg(F.count("*").alias("readers"))
+        .where(F.col("article_id") != F.col("next_article_id")).withColumn("share", F.pmod(F.xxhash64("device_id"), F.lit(16)))
+    shares = steps.repartition(n, *step, "share").distinct().groupBy(*step, "share").agg(F.count("*").alias("readers"))
+    listed = fresh.select(F.col("article_id").alias("next_article_id")).repartition(n, "next_article_id")
+    counts = shares.repartition(n, "next_article_id").join(listed, "next_article_id", "left_semi") \
+        .repartition(n, "article_id").groupBy(*step).agg(F.sum("readers").alias("readers"))
     return reports.top_k(counts, ["article_id"], [F.desc("readers"), F.col("next_article_id")], k) \
         .select("article_id", "rank", "next_article_id", "readers")
 

@@ -49,6 +49,14 @@ def test_steps_of_a_reader_whose_views_fill_many_blocks(spark):
     assert serving.read_next(views.where("false"), fresh).collect() == []
 
 
+def test_tasks_for_steps_grow_with_the_views(spark):
+    views = spark.range(400).selectExpr("concat('d', id % 20) device_id", "concat('a', id * 7 % 13) article_id", "id at")
+    fresh = views.select("article_id").distinct()
+    many, few = serving.read_next(views, fresh, task_rows=20), serving.read_next(views, fresh)
+    assert many.rdd.getNumPartitions() == 20
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few.collect())) and many.count() == 13
+
+
 def test_hits_count_for_both_lists(spark):
     frame = spark.createDataFrame
     pairs = "device_id string, article_id string"
