@@ -7,7 +7,7 @@ are written and read again, so what an executor loses costs the stage at hand on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwelltide.llm.bpe import encode_documents
@@ -19,10 +19,16 @@ from dwelltide.llm.substring_dedup import remove_repeats
 from dwelltide.llm.tables import Workspace
 
 
+def beside_text(docs: DataFrame) -> Column:
+    """All columns but the text as one, ``row``, so that they may have any names."""
+    return F.struct(*(c for c in docs.columns if c != "text")).alias("row")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters and those unlike every labelled language."""
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return identify_languages(rows, fit_languages(docs), keep=("row",)).where("not rejected").select("row.*")
+    found = identify_languages(docs.select("text", beside_text(docs)), fit_languages(docs), keep=("text", "row"))
+    return found.where("not rejected").select(
+        *(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,8 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that stand in several places out of the texts."""
-    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")
-    cut = remove_repeats(docs.select("doc_id", "text", others), keep=("row",))
+    cut = remove_repeats(docs.select("doc_id", "text", beside_text(docs)), keep=("row",))
     changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
     return cut.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 

@@ -32,10 +32,11 @@ PIECES = regex.compile(
 COMMON_PIECES = re.compile(
     r" ?[^\W\d_]++|'(?:[stmd]|re|ve|ll)| ?\d++| ?(?:[^\s\w]|_)++|\s+(?!\S)|\s+")
 UNUSUAL = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
-#: A task forgets the encodings it remembers when they reach this number of pieces.
-REMEMBERED_PIECES = 1_000_000
-#: A worker that waits for its next task holds no more than this number of pieces.
-KEPT_PIECES = 400_000
+#: A task forgets the encodings it remembers when they reach this number of pieces. Its
+#: worker keeps what is left, and what that took, while it runs tasks of other jobs.
+REMEMBERED_PIECES = 250_000
+#: The same for the token pairs it has judged, which are smaller and take longer to find again.
+REMEMBERED_PAIRS = 400_000
 NEVER = 1 << 60
 
 
@@ -131,16 +132,16 @@ class BpeCodec:
                 end -= len(self.bytes_of[last[end]])
             yield piece, tuple(reversed(out))
 
-    def forget(self, most: int) -> None:
-        """Drop remembered encodings and token pairs that number more than ``most``."""
-        self.known = {} if len(self.known) > most else self.known
-        self.pairs = {} if len(self.pairs) > most else self.pairs
+    def forget(self) -> None:
+        """Drop remembered encodings and token pairs once there are too many of them."""
+        self.known = {} if len(self.known) > REMEMBERED_PIECES else self.known
+        self.pairs = {} if len(self.pairs) > REMEMBERED_PAIRS else self.pairs
 
     def encode(self, texts: list[str]) -> list[array]:
         """Token numbers of each text."""
         cut = [self._cut(text) for text in texts]
         new = {p for pieces in cut for p in pieces}
-        self.forget(REMEMBERED_PIECES)
+        self.forget()
         new.difference_update(self.known)
         specials = new & self.special.keys()
         self.known.update((s, (self.special[s],)) for s in specials)
@@ -190,7 +191,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                                               pa.array(memoryview(flat), pa.int32())),
                      pa.array(map(codec.decode, ids), pa.string())],
                     names=["doc_id", "ids", "decoded"])
-        codec.forget(KEPT_PIECES)
+        codec.forget()
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -23,6 +23,8 @@ from dwelltide.llm.blocks import slices
 UNDETERMINED = "und"
 DIMENSIONS = 8192
 ROWS_AT_ONCE = 256
+#: Texts whose n-grams are in memory together; each of their characters takes about 80 bytes.
+COUNTED_AT_ONCE = 32
 #: Distinct n-grams from which on a text must reach the full similarity; the cosine of a
 #: shorter one falls with the root of their number, whatever its language.
 FULL_TEXT = 400
@@ -40,6 +42,13 @@ class LanguageModel:
 
 def ngram_counts(texts: list[str]) -> np.ndarray:
     """Counts of the hashed 1- to 3-grams of each text; all zero without a letter."""
+    counts = np.zeros((len(texts), DIMENSIONS), np.int32)
+    for at in range(0, len(texts), COUNTED_AT_ONCE):
+        counts[at:at + COUNTED_AT_ONCE] = _count_together(texts[at:at + COUNTED_AT_ONCE])
+    return counts
+
+
+def _count_together(texts: list[str]) -> np.ndarray:
     lowered = [t.lower() for t in texts]
     codes = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), np.uint32)
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
@@ -100,7 +109,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 400, clusters: i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in slices(batch, max_rows=ROWS_AT_ONCE):
-                counts = ngram_counts(block.column("text").to_pylist()).astype(np.int32)
+                counts = ngram_counts(block.column("text").to_pylist())
                 places = [np.flatnonzero(c).astype(np.int32) for c in counts]
                 yield pa.RecordBatch.from_arrays(
                     [block.column("lang"), pa.array([at.tobytes() for at in places], pa.binary()),

@@ -49,3 +49,26 @@ def test_documents_with_listed_ids(spark):
     listed = spark.range(7000).where("id % 3 = 0").selectExpr("id as doc_id")
     assert sorted(r.doc_id for r in documents_with(docs, listed).collect()) == list(range(3, 5000, 3))
     assert documents_with(docs, listed.limit(0)).count() == 0
+
+
+def test_language_stage_sends_each_text_to_python_once(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "some words", "aa")], "doc_id long, text string, lang string")
+    identify, sent = corpus_pipeline.identify_languages, []
+    monkeypatch.setattr(corpus_pipeline, "identify_languages",
+                        lambda rows, *a, **b: sent.append(rows.schema.simpleString()) or identify(rows, *a, **b))
+    assert corpus_pipeline.known_language(spark, docs, "").collect() == docs.collect()
+    assert [s.count("text:") for s in sent] == [1]
+
+
+def test_counting_ngrams_takes_little_memory_beside_the_counts():
+    import tracemalloc
+
+    from dwelltide.llm.language_id import ngram_counts
+
+    texts = [f"text {i} " + "some words of it " * 240 for i in range(256)]
+    tracemalloc.start()
+    counts = ngram_counts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak - counts.nbytes < 32_000_000
+    assert (counts[[0, 40, 255]] == [ngram_counts([texts[i]])[0] for i in (0, 40, 255)]).all()
